@@ -35,7 +35,7 @@ AUDIT_DDL = (
     "affected_row_number bigint, layer string, status string, message string"
 )
 LOG_DDL = (
-    "seq bigint, kind string, table_name string, segments array<string>, max_key bigint, "
+    "seq bigint, kind string, table_name string, segments array<string>, max_key bigint, batch_id bigint, "
     "last_processed_id bigint, last_run_status string, last_run_timestamp timestamp_ntz, "
     "last_processed_date date, last_modified_timestamp timestamp_ntz, error_message string, "
     "procedure_name string, action_name string, object_name string, execution_datetime timestamp_ntz, "
@@ -52,18 +52,25 @@ class Warehouse:
     """A set of named tables under one root folder.
 
     One writer at a time is assumed (a load job).  Readers see the last
-    committed version of each table.
+    committed version of each table.  ``new=True`` starts an empty warehouse
+    in a folder known not to exist yet, without looking for a log.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self._tables: dict[str, list[str]] = {}
         self._max_keys: dict[str, int | None] = {}
+        self._batches: dict[str, int] = {}
         self._control: dict[str, dict] = {}
         self._audit: list[dict] = []
         self._seq = 0
-        self._load_log()
+        # Optional callback run before a successful control-row commit with
+        # the target names; monitoring can use it, and an exception raised
+        # there leaves the data written but the watermarks unmoved.
+        self.before_state = None
+        if not new:
+            self._load_log()
 
     # -- commit log ----------------------------------------------------------------
     def _load_log(self) -> None:
@@ -79,6 +86,8 @@ class Warehouse:
         if rec["kind"] == "table":
             self._tables[rec["table_name"]] = list(rec["segments"])
             self._max_keys[rec["table_name"]] = rec.get("max_key")
+            if rec.get("batch_id") is not None:
+                self._batches[rec["table_name"]] = rec["batch_id"]
         elif rec["kind"] == "state":
             self._control[rec["table_name"]] = {c: rec.get(c) for c in CONTROL_COLUMNS}
         elif rec["kind"] == "audit":
@@ -134,7 +143,7 @@ class Warehouse:
         return self._max_keys.get(name)
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite", sort_by: list[str] | None = None,
-              key_col: str | None = None, audit: dict | None = None) -> int:
+              key_col: str | None = None, audit: dict | None = None, batch_id: int | None = None) -> int:
         """Write ``df`` as a new segment and commit it; returns rows written.
 
         ``overwrite`` replaces the table, ``append`` adds the segment.  Rows
@@ -142,6 +151,8 @@ class Warehouse:
         ``sort_by`` sorts rows within files so Parquet statistics can skip
         files on later range filters.  ``audit`` (procedure, action, layer)
         adds an audit row for the written rows to the same commit.
+        ``batch_id`` records the stream batch the write belongs to, committed
+        atomically with the data (see :meth:`last_batch`).
         """
         segment = f"{self.root}/{name}/seg-{uuid.uuid4().hex}"
         obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
@@ -158,13 +169,20 @@ class Warehouse:
             previous = self._max_keys.get(name) if mode == "append" else None
             candidates = [v for v in (stats.get("max_key"), previous) if v is not None]
             max_key = int(max(candidates)) if candidates else 0
-        records = [{"kind": "table", "table_name": name, "segments": segments, "max_key": max_key}]
+        records = [{"kind": "table", "table_name": name, "segments": segments, "max_key": max_key,
+                    "batch_id": batch_id if batch_id is not None else self._batches.get(name)}]
         if audit is not None:
             records.append(self._audit_record(audit.get("procedure", f"load_{name}"), audit.get("action", "INSERT"),
                                               name, audit.get("rows", rows), audit.get("layer", "dw")))
         self._commit(records)
         return rows
 
+    def last_batch(self, name: str) -> int:
+        """The last stream batch committed into a table (-1 if none); a
+        replayed batch at or below it is skipped, which makes stream sinks
+        exactly-once."""
+        return self._batches.get(name, -1)
+
     def checkpoint(self, df: DataFrame, name: str = "work") -> DataFrame:
         """Materialise an intermediate result in the store and read it back,
         which cuts its lineage without a machine-local folder."""
@@ -195,6 +213,8 @@ class Warehouse:
     def set_states(self, states: dict[str, dict], status: str = "SUCCESS", error: str | None = None,
                    audit: list[dict] | None = None) -> None:
         """Store several control rows (and audit rows) in one commit."""
+        if self.before_state is not None and status == "SUCCESS":
+            self.before_state(list(states))
         records = [self._state_record(t, status, error, f) for t, f in states.items()]
         records += [self._audit_record(**a) for a in audit or []]
         self._commit(records)

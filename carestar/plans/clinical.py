@@ -211,10 +211,16 @@ def load_fact_daily_icu(store, intake: DataFrame, outputs: DataFrame, items: Dat
     rows = store.checkpoint(rows, "daily")
     lo_sk, hi_sk = int(lo.strftime("%Y%m%d")), int(hi.strftime("%Y%m%d"))
     kept = current.where(~F.col("date_sk").between(lo_sk, hi_sk))
+    # Rows recomputed for a (day, patient, stay) that already had one keep its
+    # surrogate key, so a rerun on the same input changes nothing.
+    natural = ["date_sk", "patient_sk", "icu_stay_id"]
+    previous = current.where(F.col("date_sk").between(lo_sk, hi_sk)).select(*natural, "snapshot_sk")
+    rows = rows.join(previous, natural, "left")
+    reused = rows.where(F.col("snapshot_sk").isNotNull())
     start = store.key_start(target, "snapshot_sk")
-    keyed = assign_keys(rows, ["date_sk", "patient_sk", "icu_stay_id"], "snapshot_sk", start, key_type="bigint",
-                        store=store)
-    new = kept.unionByName(keyed.select(*current.columns))
+    fresh = assign_keys(rows.where(F.col("snapshot_sk").isNull()).drop("snapshot_sk"), natural, "snapshot_sk", start,
+                        key_type="bigint", store=store)
+    new = kept.unionByName(reused.select(*current.columns)).unionByName(fresh.select(*current.columns))
     store.write(target, new, sort_by=["date_sk"], key_col="snapshot_sk")
     top = rows.agg(F.max("date_sk").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
     newest = last

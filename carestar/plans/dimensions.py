@@ -242,3 +242,55 @@ def load_dim_facility(store, staged_transfers: DataFrame, staged_stays: DataFram
     new = assign_keys(new, ["ward_id"], "facility_sk", store.key_start("dim_facility", "facility_sk"), store=store)
     merged = target.unionByName(new.select(*target.columns))
     return store.write("dim_facility", merged, key_col="facility_sk", audit={"procedure": "load_dim_facility"})
+
+
+# Reference SQL (DuckDB) for first loads, over the source tables.
+DIM_DIAGNOSIS_SQL = """
+SELECT -1 AS diagnosis_sk, 'Unk' AS icd9_code, 'Unknown' AS short_title, 'Unknown Diagnosis Code' AS long_title
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY icd9_code) AS INTEGER), icd9_code, short_title, long_title
+FROM (SELECT DISTINCT icd9_code, short_title, long_title FROM d_icd_diagnoses)
+"""
+
+DIM_PATIENT_SQL = """
+WITH sp AS (SELECT DISTINCT row_id, subject_id, gender, dob, dod FROM patients),
+p AS (SELECT * FROM sp QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY row_id DESC) = 1),
+sa AS (SELECT DISTINCT row_id, subject_id, admit_time, insurance, ethnicity FROM admissions
+       WHERE admit_time > TIMESTAMP '2001-01-01 00:00:00'),
+a AS (SELECT * FROM sa QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY admit_time DESC, row_id DESC) = 1)
+SELECT -1 AS patient_sk, CAST(-1 AS BIGINT) AS patient_id, 'Unk' AS gender, 'Unknown' AS ethnicity,
+       'Unknown' AS insurance, CAST(NULL AS TIMESTAMP) AS date_of_birth, CAST(NULL AS TIMESTAMP) AS date_of_death
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY p.subject_id) AS INTEGER), p.subject_id,
+       CASE lower(rtrim(p.gender)) WHEN 'm' THEN 'Male' WHEN 'f' THEN 'Female' ELSE 'Unk' END,
+       a.ethnicity, a.insurance, p.dob, p.dod
+FROM p LEFT JOIN a ON a.subject_id = p.subject_id
+"""
+
+DIM_LAB_ITEMS_SQL = """
+SELECT -1 AS labtest_key, CAST(-1 AS BIGINT) AS item_id, 'Unknown' AS label, 'Unknown' AS fluid,
+       'Unknown' AS category, 'Unknown' AS loinc_code, TIMESTAMP '1900-01-01 00:00:00' AS validfrom,
+       TIMESTAMP '9999-12-31 00:00:00' AS validto, true AS iscurrent
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY item_id) AS INTEGER), item_id, label, fluid, category, loinc_code,
+       TIMESTAMP '2014-01-01 00:00:00', TIMESTAMP '9999-12-31 00:00:00', true
+FROM (SELECT DISTINCT item_id, label, fluid, category, coalesce(loinc_code, 'Unknown') AS loinc_code
+      FROM d_lab_items)
+"""
+
+DIM_FACILITY_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transfers),
+seen AS (
+  SELECT curr_ward_id AS ward_id, curr_careunit AS unit, coalesce(out_time, in_time) AS t FROM t
+  UNION ALL SELECT prev_ward_id, prev_careunit, coalesce(out_time, in_time) FROM t
+  UNION ALL SELECT first_ward_id, first_care_unit, in_time FROM (SELECT DISTINCT * FROM icu_stays)
+  UNION ALL SELECT last_ward_id, last_care_unit, coalesce(out_time, in_time) FROM (SELECT DISTINCT * FROM icu_stays)
+),
+clean AS (SELECT ward_id, substr(trim(unit), 1, 20) AS care_unit, t FROM seen
+          WHERE ward_id IS NOT NULL AND unit IS NOT NULL AND trim(unit) <> ''),
+best AS (SELECT ward_id, care_unit FROM clean
+         QUALIFY row_number() OVER (PARTITION BY ward_id ORDER BY t DESC NULLS LAST, care_unit ASC) = 1)
+SELECT -1 AS facility_sk, CAST(-1 AS SMALLINT) AS ward_id, 'Unknown' AS care_unit
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY ward_id) AS INTEGER), ward_id, care_unit FROM best
+"""

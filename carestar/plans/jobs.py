@@ -22,7 +22,7 @@ FIRST_LOAD_AS_OF = "2014-01-01 00:00:00"
 
 def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
     configure(spark)
-    return Warehouse(spark, scratch_path(spark, name))
+    return Warehouse(spark, scratch_path(spark, name), new=True)
 
 
 def staged(store: Warehouse, sources: SourceReader, *names: str) -> dict[str, DataFrame]:

@@ -219,3 +219,58 @@ def load_fact_bed_coordination(store, callouts: DataFrame, dim_patient: DataFram
     store.set_state(target, last_modified_timestamp=top or mark,
                     audit=[{"procedure": f"load_{target}", "action": "MERGE", "obj": target, "rows": written}])
     return written
+
+
+# Reference SQL (DuckDB) over the source tables, for a first load.
+def _round2(n: str, d: int) -> str:
+    """n / d rounded half away from zero to two places, in exact integer arithmetic."""
+    return f"CAST(sign({n}) * ((abs({n}) * 200 + {d}) // ({2 * d})) * 0.01 AS DECIMAL(10,2))"
+
+
+def _fact_admissions_sql(as_written: bool) -> str:
+    from carestar.plans.dimensions import DIM_PATIENT_SQL
+
+    follows = "(nxt IS NOT NULL AND nxt >= disch_time)"
+    keep = f"WHERE {follows}" if as_written else ""
+    return f"""
+WITH dim_patient AS ({DIM_PATIENT_SQL}),
+adm AS (SELECT DISTINCT row_id, subject_id, hadm_id, admit_time, disch_time, hospital_expire_flag FROM admissions
+        WHERE admit_time > TIMESTAMP '2001-01-01 00:00:00'),
+nx AS (SELECT *, lead(admit_time) OVER (PARTITION BY subject_id ORDER BY admit_time, row_id) AS nxt FROM adm),
+tr AS (SELECT hadm_id, count(DISTINCT icu_stay_id) AS stays, count(*) AS moves
+       FROM (SELECT DISTINCT * FROM transfers) GROUP BY hadm_id),
+rows AS (
+  SELECT nx.hadm_id AS admission_id, CAST(d.patient_sk AS INTEGER) AS patient_sk,
+         CAST(strftime(admit_time, '%Y%m%d') AS INTEGER) AS admit_date_sk,
+         CAST(strftime(disch_time, '%Y%m%d') AS INTEGER) AS disch_date_sk,
+         nx.hadm_id AS diagnosis_group_sk,
+         {_round2("date_diff('minute', admit_time, disch_time)", 1440)} AS length_of_stay_days,
+         coalesce(hospital_expire_flag = 1, false) AS is_hospital_mortality,
+         coalesce({follows} AND date_diff('day', disch_time, nxt) <= 30, false) AS is_readmission_30_days,
+         CASE WHEN {follows} THEN {_round2("date_diff('hour', disch_time, nxt)", 24)} END AS days_until_next_admission,
+         CAST(coalesce(tr.stays, 0) AS INTEGER) AS total_icu_stays_count,
+         CAST(coalesce(tr.moves, 0) AS INTEGER) AS total_ward_transfers_count
+  FROM nx JOIN dim_patient d ON d.patient_id = nx.subject_id AND d.patient_id <> -1
+  LEFT JOIN tr ON tr.hadm_id = nx.hadm_id
+  {keep}
+)
+SELECT CAST(row_number() OVER (ORDER BY admission_id) AS INTEGER) AS admission_sk, * FROM rows
+"""
+
+
+FACT_HOSPITAL_ADMISSIONS_SQL = _fact_admissions_sql(False)
+FACT_HOSPITAL_ADMISSIONS_AS_WRITTEN_SQL = _fact_admissions_sql(True)
+
+BRIDGE_DIAGNOSIS_GROUP_SQL = """
+WITH dx AS (SELECT DISTINCT row_id, hadm_id, seq_num,
+                   CASE WHEN icd9_code LIKE '%' || chr(13) THEN replace(icd9_code, chr(13), '') ELSE icd9_code END
+                     AS icd9_code
+            FROM diagnoses_icd WHERE row_id > 0 AND hadm_id IS NOT NULL),
+dim AS (SELECT CAST(row_number() OVER (ORDER BY icd9_code) AS INTEGER) AS diagnosis_sk, icd9_code
+        FROM (SELECT DISTINCT icd9_code FROM d_icd_diagnoses)),
+m AS (SELECT dx.hadm_id, dim.diagnosis_sk, dim.icd9_code, dx.seq_num, dx.row_id
+      FROM dx JOIN dim ON lower(rtrim(dx.icd9_code)) = lower(rtrim(dim.icd9_code)))
+SELECT hadm_id AS diagnosis_group_sk, diagnosis_sk, icd9_code, seq_num AS sequence_number,
+       coalesce(seq_num = 1, false) AS is_primary_diagnosis
+FROM m QUALIFY row_number() OVER (PARTITION BY hadm_id, diagnosis_sk ORDER BY row_id DESC) = 1
+"""

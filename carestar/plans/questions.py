@@ -119,3 +119,17 @@ def quarantine_lab_results(spark: SparkSession, source_dir: str) -> DataFrame:
     store = jobs.new_warehouse(spark, "lab-quarantine")
     checks.quarantine_lab_results(store, s["lab_events"], s["d_lab_items"], s["patients"])
     return store.read("lab_events_quarantine").select("row_id", "reasons")
+
+
+def mortality_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carestar.plans import models
+
+    s = _src(spark, source_dir)
+    return models.mortality_risk_model(s["admissions"], s["patients"])
+
+
+def length_of_stay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carestar.plans import models
+
+    s = _src(spark, source_dir)
+    return models.length_of_stay_model(s["admissions"], s["patients"], s["lab_events"])

@@ -91,3 +91,23 @@ def stage_all(store, sources, names=None) -> dict[str, int]:
     names = list(names or SOURCES)
     order = [n for n in names if SOURCES[n].mode == "full"] + [n for n in names if SOURCES[n].mode != "full"]
     return {n: stage_table(store, n, sources[n]) for n in order if sources.has(n)}
+
+
+# Reference SQL (DuckDB) for a first run into empty staging tables, over the
+# source tables registered under their own names.
+def _staged_sql(name: str) -> str:
+    table = SOURCES[name]
+    cols = ", ".join(table.staged)
+    if name == "diagnoses_icd":
+        cols = cols.replace("icd9_code", "CASE WHEN icd9_code LIKE '%' || chr(13) THEN replace(icd9_code, chr(13), '') "
+                                         "ELSE icd9_code END AS icd9_code")
+    if name == "d_lab_items":
+        cols = cols.replace("loinc_code", "coalesce(loinc_code, 'Unknown') AS loinc_code")
+    where = ""
+    if table.mode == "incremental":
+        floor = "0" if table.watermark == "row_id" else f"TIMESTAMP '{TIME_FLOOR}'"
+        where = f" WHERE {table.watermark} > {floor}"
+    return f"SELECT DISTINCT {cols} FROM {name}{where}"
+
+
+STAGED_TABLE_SQL = {name: _staged_sql(name) for name in SOURCES}

@@ -44,9 +44,10 @@ def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     )
 
 
-def ingest_csv(spark: SparkSession, csv_dir: str, store, tables=None) -> DataFrame:
+def ingest_csv(spark: SparkSession, csv_dir: str, store, tables=None, file_pattern: str = "{TABLE}.csv") -> DataFrame:
     """Load ``<csv_dir>/<TABLE>.csv`` for each table into the store as typed
     source tables named after the table.  Returns (table_name, rows_loaded).
+    ``file_pattern`` names each table's file (or folder of part files).
 
     Each table is one scan and one write; executors read the files in
     parallel.  A malformed row fails that table's load with the file named.
@@ -54,11 +55,11 @@ def ingest_csv(spark: SparkSession, csv_dir: str, store, tables=None) -> DataFra
     names = list(tables or SOURCES)
     results = []
     for name in names:
-        path = f"{csv_dir.rstrip('/')}/{name.upper()}.csv"
+        path = f"{csv_dir.rstrip('/')}/{file_pattern.format(TABLE=name.upper(), table=name)}"
         try:
-            rows = store.write(name, read_csv(spark, path, SOURCES[name].ddl), mode="overwrite")
-        except Exception as exc:  # the message names the failing file
+            rows = store.write(name, read_csv(spark, path, SOURCES[name].ddl), mode="overwrite",
+                               audit={"procedure": "ingest_csv", "layer": "source"})
+        except Exception as exc:
             raise IngestError(f"failed to load {path}: {exc}") from exc
-        store.audit(procedure="ingest_csv", action="INSERT", obj=name, rows=rows, layer="source")
         results.append((name, int(rows)))
     return spark.createDataFrame(results, "table_name string, rows_loaded bigint")

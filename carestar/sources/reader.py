@@ -36,16 +36,20 @@ class SourceReader:
             self.frames[name] = read_source(self.spark, self.source_dir, name)
         return self.frames[name]
 
+    def available(self) -> set[str]:
+        """Names of the source tables present in the folder (one listing)."""
+        if not hasattr(self, "_available"):
+            if self.source_dir is None:
+                self._available = set()
+            else:
+                listing = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                           .load(self.source_dir.rstrip("/")).select("path"))
+                names = {r["path"].rstrip("/").split("/")[-1] for r in listing.collect()}
+                self._available = {n[: -len(".parquet")] for n in names}
+        return self._available
+
     def has(self, name: str) -> bool:
-        if name in self.frames:
-            return True
-        if self.source_dir is None:
-            return False
-        try:
-            self[name]
-            return True
-        except Exception:
-            return False
+        return name in self.frames or name in self.available()
 
     def with_frames(self, **frames: DataFrame) -> "SourceReader":
         merged = dict(self.frames)
