@@ -274,3 +274,149 @@ def top_diagnosis_codes(diagnoses: DataFrame, min_share: float = 0.01) -> DataFr
     n = counts.agg(F.sum("approx_rows").alias("n")).collect()[0]["n"] or 0
     return counts.where(F.col("approx_rows") >= F.lit(min_share * n)).select("icd9_code", "approx_rows")
 
+
+
+# Reference SQL (DuckDB) over the source tables.
+LATEST_ADMISSION_PER_PATIENT_SQL = """
+SELECT subject_id, hadm_id, admit_time, insurance, ethnicity FROM (SELECT DISTINCT * FROM admissions)
+QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY admit_time DESC NULLS LAST, row_id DESC) = 1
+"""
+
+LENGTH_OF_STAY_BY_ADMISSION_TYPE_SQL = """
+WITH a AS (SELECT * FROM admissions QUALIFY row_number() OVER (PARTITION BY hadm_id ORDER BY row_id) = 1),
+l AS (SELECT admission_type, (epoch_us(disch_time) - epoch_us(admit_time)) / 60000000.0 / 1440.0 AS los
+      FROM a WHERE admit_time IS NOT NULL AND disch_time IS NOT NULL)
+SELECT admission_type, count(*) AS admissions, avg(los) AS mean_los_days, median(los) AS median_los_days,
+       max(los) AS max_los_days
+FROM l GROUP BY admission_type
+"""
+
+ICU_DAILY_CENSUS_SQL = """
+WITH s AS (SELECT * FROM icu_stays QUALIFY row_number() OVER (PARTITION BY icu_stay_id ORDER BY row_id) = 1),
+b AS (SELECT icu_stay_id, subject_id, upper(trim(first_care_unit)) AS care_unit,
+             greatest(CAST(in_time AS DATE), DATE '2001-01-01') AS lo,
+             least(coalesce(CAST(out_time AS DATE), DATE '2013-12-31'), DATE '2013-12-31') AS hi FROM s),
+d AS (SELECT icu_stay_id, subject_id, care_unit,
+             CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+               AS census_date
+      FROM b WHERE lo <= hi)
+SELECT care_unit, census_date, count(DISTINCT icu_stay_id) AS stays, count(DISTINCT subject_id) AS patients
+FROM d GROUP BY care_unit, census_date
+"""
+
+WARD_TRANSFER_FLOWS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transfers),
+u AS (SELECT CAST(year(in_time) AS INTEGER) AS year,
+             CASE WHEN upper(trim(prev_careunit)) IS NULL OR upper(trim(prev_careunit)) = '' THEN 'WARD'
+                  ELSE upper(trim(prev_careunit)) END AS from_unit,
+             CASE WHEN upper(trim(curr_careunit)) IS NULL OR upper(trim(curr_careunit)) = '' THEN 'WARD'
+                  ELSE upper(trim(curr_careunit)) END AS to_unit
+      FROM t WHERE lower(trim(event_type)) = 'transfer' AND in_time IS NOT NULL)
+SELECT year, from_unit, to_unit, count(*) AS movements FROM u GROUP BY ALL
+"""
+
+KNOWN_ADMISSION_CODES_SQL = """
+SELECT dx.hadm_id, dx.subject_id, c.icd9_code, c.short_title
+FROM diagnoses_icd dx
+JOIN d_icd_diagnoses c
+  ON lower(rtrim(CASE WHEN dx.icd9_code LIKE '%' || chr(13) THEN replace(dx.icd9_code, chr(13), '')
+                      ELSE dx.icd9_code END)) = lower(rtrim(c.icd9_code))
+"""
+
+DIAGNOSIS_PREVALENCE_SQL = f"""
+SELECT icd9_code, short_title, count(DISTINCT hadm_id) AS admissions, count(DISTINCT subject_id) AS patients
+FROM ({KNOWN_ADMISSION_CODES_SQL}) GROUP BY icd9_code, short_title
+"""
+
+COMORBIDITY_PAIRS_SQL = f"""
+WITH k AS (SELECT DISTINCT hadm_id, icd9_code FROM ({KNOWN_ADMISSION_CODES_SQL}) WHERE hadm_id IS NOT NULL),
+n AS (SELECT count(DISTINCT hadm_id) AS n_all FROM k),
+c AS (SELECT icd9_code, count(*) AS n_code FROM k GROUP BY icd9_code),
+p AS (SELECT a.icd9_code AS code_a, b.icd9_code AS code_b, count(*) AS admissions
+      FROM k a JOIN k b ON a.hadm_id = b.hadm_id AND a.icd9_code < b.icd9_code GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT code_a, code_b, admissions, CAST(admissions * n_all AS DOUBLE) / (ca.n_code * cb.n_code) AS lift
+FROM p JOIN c ca ON ca.icd9_code = code_a JOIN c cb ON cb.icd9_code = code_b, n
+"""
+
+NUMERIC_LABS_SQL = "SELECT DISTINCT * FROM lab_events WHERE value_num IS NOT NULL"
+
+LAB_VALUE_STATS_BY_ITEM_MONTH_SQL = f"""
+SELECT item_id, CAST(year(chart_time) AS INTEGER) AS year, CAST(month(chart_time) AS INTEGER) AS month,
+       count(*) AS results, avg(value_num) AS mean_value, stddev_samp(value_num) AS stddev_value,
+       min(value_num) AS min_value, max(value_num) AS max_value
+FROM ({NUMERIC_LABS_SQL}) WHERE chart_time IS NOT NULL GROUP BY ALL
+"""
+
+LAB_OUTLIERS_SQL = f"""
+WITH l AS ({NUMERIC_LABS_SQL}),
+s AS (SELECT item_id, avg(value_num) AS m, stddev_pop(value_num) AS sd FROM l GROUP BY item_id)
+SELECT row_id, patient_id, item_id, value_num, (value_num - m) / sd AS z
+FROM l JOIN s USING (item_id) WHERE sd > 0 AND abs(value_num - m) > 3 * sd
+"""
+
+LATEST_LAB_PER_ADMISSION_SQL = """
+SELECT admission_id, item_id, row_id, chart_time, value, value_num
+FROM (SELECT DISTINCT * FROM lab_events WHERE admission_id IS NOT NULL AND chart_time IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY admission_id, item_id ORDER BY chart_time DESC, row_id DESC) = 1
+"""
+
+READMISSION_EPISODES_SQL = """
+WITH a AS (SELECT * FROM admissions QUALIFY row_number() OVER (PARTITION BY hadm_id ORDER BY row_id) = 1),
+b AS (SELECT *, max(disch_time) OVER (PARTITION BY subject_id ORDER BY admit_time, row_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM a WHERE admit_time IS NOT NULL AND disch_time IS NOT NULL),
+c AS (SELECT *, CAST(sum(CASE WHEN latest IS NULL OR admit_time > latest + INTERVAL 720 HOURS THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY subject_id ORDER BY admit_time, row_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS episode_number FROM b)
+SELECT hadm_id, subject_id, episode_number,
+       min(admit_time) OVER (PARTITION BY subject_id, episode_number) AS episode_start,
+       CAST(count(*) OVER (PARTITION BY subject_id, episode_number) AS INTEGER) AS admissions_in_episode
+FROM c
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH e AS (
+  SELECT 'input_events_mv' AS table_name, start_time AS event_time, store_time
+  FROM (SELECT DISTINCT * FROM input_events_mv)
+  UNION ALL SELECT 'output_events', chart_time, store_time FROM (SELECT DISTINCT * FROM output_events)
+  UNION ALL SELECT 'procedure_events_mv', start_time, store_time FROM (SELECT DISTINCT * FROM procedure_events_mv))
+SELECT table_name, CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month,
+       count(*) AS event_rows,
+       count(*) FILTER (WHERE (epoch_us(store_time) - epoch_us(event_time)) / 3600000000.0 > 24) AS late_rows,
+       max((epoch_us(store_time) - epoch_us(event_time)) / 3600000000.0) AS max_delay_hours
+FROM e WHERE event_time IS NOT NULL AND store_time IS NOT NULL GROUP BY ALL
+"""
+
+ICU_STAY_UNIT_PATH_SQL = """
+WITH t AS (SELECT DISTINCT row_id, icu_stay_id, in_time, upper(trim(curr_careunit)) AS unit FROM transfers
+           WHERE icu_stay_id IS NOT NULL AND in_time IS NOT NULL AND trim(curr_careunit) <> ''),
+c AS (SELECT *, lag(unit) OVER (PARTITION BY icu_stay_id ORDER BY in_time, row_id) AS prev FROM t)
+SELECT icu_stay_id, list(unit ORDER BY in_time, row_id) AS units, CAST(count(*) - 1 AS INTEGER) AS moves
+FROM c WHERE prev IS NULL OR prev <> unit GROUP BY icu_stay_id
+"""
+
+VENTILATION_PERIODS_SQL = """
+WITH p AS (SELECT DISTINCT e.row_id, e.icu_stay_id, e.start_time, e.end_time FROM procedure_events_mv e
+           JOIN d_items i ON i.item_id = e.item_id AND i.category ILIKE '%respiratory%'
+           WHERE e.icu_stay_id IS NOT NULL AND e.start_time IS NOT NULL AND e.end_time IS NOT NULL
+             AND e.end_time >= e.start_time),
+r AS (SELECT *, max(end_time) OVER (PARTITION BY icu_stay_id ORDER BY start_time, end_time, row_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS running_end FROM p),
+g AS (SELECT *, CAST(sum(CASE WHEN running_end IS NULL OR start_time > running_end THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY icu_stay_id ORDER BY start_time, end_time, row_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS period_number FROM r)
+SELECT icu_stay_id, period_number, min(start_time) AS period_start, max(end_time) AS period_end,
+       (epoch_us(max(end_time)) - epoch_us(min(start_time))) / 3600000000.0 AS hours,
+       CAST(count(*) AS INTEGER) AS procedures
+FROM g GROUP BY icu_stay_id, period_number
+"""
+
+FIRST_DAY_LAB_SUMMARY_SQL = """
+WITH s AS (SELECT * FROM icu_stays QUALIFY row_number() OVER (PARTITION BY icu_stay_id ORDER BY row_id) = 1),
+l AS (SELECT DISTINCT * FROM lab_events WHERE value_num IS NOT NULL AND chart_time IS NOT NULL)
+SELECT s.icu_stay_id, l.item_id, count(*) AS results, min(l.value_num) AS min_value, max(l.value_num) AS max_value,
+       first(l.value_num ORDER BY l.chart_time, l.row_id) AS first_value
+FROM l JOIN s ON l.admission_id = s.hadm_id
+WHERE l.chart_time >= s.in_time AND l.chart_time <= s.in_time + INTERVAL 24 HOURS
+GROUP BY s.icu_stay_id, l.item_id
+"""

@@ -93,3 +93,60 @@ def quarantine_lab_results(store, labs: DataFrame, lab_items: DataFrame, patient
     bad = store.write("lab_events_quarantine", classified.where(F.size("reasons") > 0),
                       audit={"procedure": "quarantine_lab_results", "action": "QUARANTINE"})
     return {"loadable": clean, "quarantined": bad}
+
+
+# Reference SQL (DuckDB) over the source tables, generated from the declared
+# contracts like the checks themselves.
+def _union_sql(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _text(col: str) -> str:
+    return f"lower(rtrim({col}))"
+
+
+CHECK_PRIMARY_KEYS_SQL = _union_sql([
+    f"SELECT '{t}' AS table_name, row_id, count(*) AS occurrences FROM {t} GROUP BY row_id "
+    f"HAVING row_id IS NULL OR count(*) > 1" for t in CORE_TABLES])
+
+CHECK_UNIQUE_NATURAL_KEYS_SQL = _union_sql([
+    (f"SELECT '{t}' AS table_name, '{k}' AS column_name, arg_min({k}, row_id) AS key_value, count(*) AS occurrences "
+     f"FROM {t} WHERE {k} IS NOT NULL GROUP BY {_text(k)} HAVING count(*) > 1")
+    if (t, k) in TEXT_KEYS else
+    (f"SELECT '{t}' AS table_name, '{k}' AS column_name, CAST({k} AS VARCHAR) AS key_value, count(*) AS occurrences "
+     f"FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1")
+    for t in CORE_TABLES for k in SOURCES[t].unique])
+
+CHECK_FOREIGN_KEYS_SQL = _union_sql([
+    f"SELECT DISTINCT '{c}' AS child_table, '{col}' AS child_column, row_id, CAST({col} AS VARCHAR) AS key_value "
+    f"FROM {c} x WHERE {col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE "
+    + (f"{_text('y.' + pcol)} = {_text('x.' + col)})" if (c, col) in TEXT_KEYS else f"y.{pcol} = x.{col})")
+    for c, col, p, pcol in FOREIGN_KEYS if c in CORE_TABLES and p in CORE_TABLES])
+
+CHECK_REQUIRED_COLUMNS_SQL = "SELECT * FROM (" + _union_sql([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+    for t in CORE_TABLES for c in SOURCES[t].required]) + ") WHERE null_rows > 0"
+
+
+def _lengths_sql(tables) -> str:
+    return _union_sql([
+        f"SELECT DISTINCT '{t}' AS table_name, '{c}' AS column_name, row_id, CAST(length({c}) AS INTEGER) AS length "
+        f"FROM {t} WHERE length({c}) > {n}" for t in tables for c, n in SOURCES[t].lengths.items()])
+
+
+CHECK_STRING_LENGTHS_ADMIN_SQL = _lengths_sql(ADMIN_TABLES)
+CHECK_STRING_LENGTHS_EVENTS_SQL = _lengths_sql(EVENT_TABLES)
+
+QUARANTINE_LAB_RESULTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM lab_events),
+r AS (SELECT row_id, list_sort(list_filter([
+        CASE WHEN chart_time IS NULL THEN 'null_chart_time' END,
+        CASE WHEN chart_time IS NOT NULL AND (chart_time < TIMESTAMP '2001-01-01'
+                  OR chart_time >= TIMESTAMP '2014-01-01') THEN 'outside_calendar' END,
+        CASE WHEN item_id NOT IN (SELECT item_id FROM d_lab_items WHERE item_id IS NOT NULL) THEN 'unknown_item' END,
+        CASE WHEN patient_id NOT IN (SELECT subject_id FROM patients WHERE subject_id IS NOT NULL)
+             THEN 'unknown_patient' END,
+        CASE WHEN length(value) > 200 THEN 'value_too_long' END], lambda x: x IS NOT NULL)) AS reasons
+      FROM l)
+SELECT row_id, reasons FROM r WHERE len(reasons) > 0
+"""

@@ -342,3 +342,130 @@ def load_fact_icu_journey(store, stays: DataFrame, admissions: DataFrame, proced
          target: {}},
         audit=[{"procedure": f"load_{target}", "action": "MERGE", "obj": target, "rows": written}])
     return written
+
+
+# Reference SQL (DuckDB) over the source tables, for a first load with
+# as_of 2014-01-01.
+def _lab_fact_sql() -> str:
+    from carestar.plans.dimensions import DIM_LAB_ITEMS_SQL, DIM_PATIENT_SQL
+
+    return f"""
+WITH dim_patient AS ({DIM_PATIENT_SQL}), items AS ({DIM_LAB_ITEMS_SQL}),
+l AS (SELECT DISTINCT * FROM lab_events WHERE chart_time > TIMESTAMP '2001-01-01 00:00:00'),
+r AS (SELECT l.row_id, CAST(strftime(l.chart_time, '%Y%m%d') AS INTEGER) AS date_sk, d.patient_sk,
+             i.labtest_key AS labtest_sk, l.admission_id, l.value_num, l.value AS value_text,
+             l.value_uom AS value_unit, l.flag
+      FROM l JOIN dim_patient d ON d.patient_id = l.patient_id AND d.patient_id <> -1
+      JOIN items i ON i.item_id = l.item_id AND i.iscurrent AND i.item_id <> -1
+      WHERE l.chart_time >= TIMESTAMP '2001-01-01' AND l.chart_time < TIMESTAMP '2014-01-01')
+SELECT CAST(row_number() OVER (ORDER BY row_id) AS BIGINT) AS lab_event_sk, * FROM r
+"""
+
+
+FACT_LAB_EVENT_SQL = _lab_fact_sql()
+
+_FLUID_INPUTS = """
+items AS (SELECT DISTINCT row_id, item_id, category FROM d_items),
+inp AS (SELECT DISTINCT * FROM input_events_mv WHERE start_time > TIMESTAMP '2001-01-01 00:00:00'
+          AND start_time < TIMESTAMP '2014-01-01'),
+outp AS (SELECT DISTINCT * FROM output_events WHERE chart_time > TIMESTAMP '2001-01-01 00:00:00'
+          AND chart_time < TIMESTAMP '2014-01-01'),
+st AS (SELECT DISTINCT icu_stay_id, in_time, out_time FROM icu_stays)"""
+
+_FLUID_FINISH = """
+SELECT CAST(row_number() OVER (ORDER BY date_sk, patient_sk, icu_stay_id) AS BIGINT) AS snapshot_sk, * FROM (
+  SELECT CAST(strftime(agg.day, '%Y%m%d') AS INTEGER) AS date_sk, CAST(d.patient_sk AS INTEGER) AS patient_sk,
+         agg.icu_stay_id, fluid_input_ml, blood_input_ml, urine_output_ml, drain_output_ml,
+         fluid_input_ml + blood_input_ml AS total_input_ml, urine_output_ml + drain_output_ml AS total_output_ml,
+         fluid_input_ml + blood_input_ml - urine_output_ml - drain_output_ml AS net_fluid_ml,
+         CAST(CASE WHEN CAST(agg.day AS TIMESTAMP) < st.in_time
+                     OR (st.out_time IS NOT NULL AND CAST(agg.day AS TIMESTAMP) > st.out_time) THEN NULL
+                   ELSE date_diff('day', CAST(st.in_time AS DATE), agg.day) END AS INTEGER) AS los_icu_day
+  FROM agg JOIN st ON st.icu_stay_id = agg.icu_stay_id
+  JOIN dim_patient d ON d.patient_id = agg.subject_id AND d.patient_id <> -1)
+"""
+
+
+def _daily_sql(as_written: bool) -> str:
+    from carestar.plans.dimensions import DIM_PATIENT_SQL
+
+    if not as_written:
+        agg = """
+ev AS (SELECT subject_id, icu_stay_id, CAST(start_time AS DATE) AS day, true AS is_in, category,
+              coalesce(total_amount, 0) AS amount FROM inp LEFT JOIN items USING (item_id)
+       UNION ALL
+       SELECT subject_id, icu_stay_id, CAST(chart_time AS DATE), false, category, coalesce(value, 0)
+       FROM outp LEFT JOIN items USING (item_id)),
+agg AS (SELECT subject_id, icu_stay_id, day,
+          sum(CASE WHEN is_in AND category ILIKE '%intake%' THEN amount ELSE 0 END) AS fluid_input_ml,
+          sum(CASE WHEN is_in AND category ILIKE '%blood%' THEN amount ELSE 0 END) AS blood_input_ml,
+          sum(CASE WHEN NOT is_in AND category ILIKE '%urine%' THEN amount ELSE 0 END) AS urine_output_ml,
+          sum(CASE WHEN NOT is_in AND category ILIKE '%drain%' THEN amount ELSE 0 END) AS drain_output_ml
+        FROM ev WHERE icu_stay_id IS NOT NULL GROUP BY subject_id, icu_stay_id, day)"""
+    else:
+        agg = """
+gi AS (SELECT subject_id, icu_stay_id, CAST(start_time AS DATE) AS day, category,
+              sum(coalesce(total_amount, 0)) AS amt FROM inp LEFT JOIN items USING (item_id) GROUP BY ALL),
+go AS (SELECT subject_id, icu_stay_id, CAST(chart_time AS DATE) AS day, category,
+              sum(coalesce(value, 0)) AS amt FROM outp LEFT JOIN items USING (item_id) GROUP BY ALL),
+pairs AS (SELECT coalesce(gi.subject_id, go.subject_id) AS subject_id,
+                 coalesce(gi.icu_stay_id, go.icu_stay_id) AS icu_stay_id, coalesce(gi.day, go.day) AS day,
+                 gi.category AS i_cat, gi.amt AS i_amt, go.category AS o_cat, go.amt AS o_amt
+          FROM gi FULL OUTER JOIN go ON gi.subject_id = go.subject_id AND gi.icu_stay_id = go.icu_stay_id
+                                     AND gi.day = go.day),
+agg AS (SELECT subject_id, icu_stay_id, day,
+          sum(CASE WHEN i_cat ILIKE '%intake%' THEN i_amt ELSE 0 END) AS fluid_input_ml,
+          sum(CASE WHEN i_cat ILIKE '%blood%' THEN i_amt ELSE 0 END) AS blood_input_ml,
+          sum(CASE WHEN o_cat ILIKE '%urine%' THEN o_amt ELSE 0 END) AS urine_output_ml,
+          sum(CASE WHEN o_cat ILIKE '%drain%' THEN o_amt ELSE 0 END) AS drain_output_ml
+        FROM pairs WHERE icu_stay_id IS NOT NULL GROUP BY subject_id, icu_stay_id, day)"""
+    return f"WITH dim_patient AS ({DIM_PATIENT_SQL}), {_FLUID_INPUTS}, {agg} {_FLUID_FINISH}"
+
+
+FACT_DAILY_ICU_STATUS_SQL = _daily_sql(False)
+FACT_DAILY_ICU_STATUS_AS_WRITTEN_SQL = _daily_sql(True)
+
+
+def _journey_sql() -> str:
+    from carestar.plans.dimensions import DIM_PATIENT_SQL
+
+    hours = "CAST(date_diff('hour', {a}, {b}) AS DOUBLE)"
+    return f"""
+WITH dim_patient AS ({DIM_PATIENT_SQL}),
+st AS (SELECT DISTINCT * FROM icu_stays),
+adm AS (SELECT hadm_id, hospital_expire_flag FROM (
+          SELECT DISTINCT row_id, hadm_id, hospital_expire_flag FROM admissions
+          WHERE admit_time > TIMESTAMP '2001-01-01 00:00:00')
+        QUALIFY row_number() OVER (PARTITION BY hadm_id ORDER BY row_id DESC) = 1),
+items AS (SELECT DISTINCT row_id, item_id, category, label FROM d_items),
+pr AS (SELECT DISTINCT * FROM procedure_events_mv WHERE start_time > TIMESTAMP '2001-01-01 00:00:00'),
+iv AS (SELECT DISTINCT * FROM input_events_mv WHERE start_time > TIMESTAMP '2001-01-01 00:00:00'),
+p AS (SELECT icu_stay_id,
+             min(start_time) FILTER (WHERE category ILIKE '%respiratory%') AS vent_start_time,
+             max(end_time) FILTER (WHERE category ILIKE '%respiratory%') AS vent_end_time,
+             max(CASE WHEN category ILIKE '%respiratory%' THEN 1 ELSE 0 END) AS ventilated_flag,
+             min(start_time) FILTER (WHERE label ILIKE '%dialysis%') AS dialysis_start_time,
+             max(CASE WHEN label ILIKE '%dialysis%' THEN 1 ELSE 0 END) AS dialysis_flag
+      FROM pr LEFT JOIN items USING (item_id) GROUP BY icu_stay_id),
+a AS (SELECT icu_stay_id, min(start_time) AS first_antibiotic_time
+      FROM iv JOIN items USING (item_id) WHERE label ILIKE '%antibiotic%' GROUP BY icu_stay_id)
+SELECT st.icu_stay_id, CAST(d.patient_sk AS INTEGER) AS patient_sk,
+       CAST(strftime(st.in_time, '%Y%m%d') AS INTEGER) AS admit_date_sk, st.in_time AS icu_admit_time,
+       p.vent_start_time, p.vent_end_time, a.first_antibiotic_time, p.dialysis_start_time,
+       st.out_time AS icu_discharge_time,
+       {hours.format(a="st.in_time", b="p.vent_start_time")} AS time_to_vent_hours,
+       {hours.format(a="p.vent_start_time", b="p.vent_end_time")} AS vent_duration_hours,
+       {hours.format(a="st.in_time", b="a.first_antibiotic_time")} AS time_to_antibiotic_hours,
+       {hours.format(a="st.in_time", b="st.out_time")} AS los_icu_hours,
+       CAST(coalesce(p.ventilated_flag, 0) AS INTEGER) AS ventilated_flag,
+       CAST(CASE WHEN a.icu_stay_id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS sepsis_suspected_flag,
+       CAST(coalesce(p.dialysis_flag, 0) AS INTEGER) AS dialysis_flag,
+       CAST(adm.hospital_expire_flag AS INTEGER) AS mortality_flag
+FROM st JOIN adm ON adm.hadm_id = st.hadm_id
+JOIN dim_patient d ON d.patient_id = st.subject_id AND d.patient_id <> -1
+LEFT JOIN p ON p.icu_stay_id = st.icu_stay_id LEFT JOIN a ON a.icu_stay_id = st.icu_stay_id
+WHERE st.in_time >= TIMESTAMP '2001-01-01' AND st.in_time < TIMESTAMP '2014-01-01'
+"""
+
+
+FACT_ICU_CLINICAL_JOURNEY_SQL = _journey_sql()
