@@ -137,7 +137,7 @@ def scd2(target: DataFrame, src: DataFrame, keys: list[str], tracked: list[str],
     start = key_start if key_start is not None else max_key(target, key_col)
     fresh = assign_keys(fresh, keys, key_col, start, key_type=key_type, store=store)
     fresh = fresh.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
-    return kept.unionByName(closed.select(*target.columns)).unionByName(fresh)
+    return kept.select(*target.columns).unionByName(closed.select(*target.columns)).unionByName(fresh)
 
 
 def insert_new(target: DataFrame, src: DataFrame, keys: list[str]) -> DataFrame:
