@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carestar.sources.schemas import SOURCES
 
@@ -18,30 +18,35 @@ def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a comma-separated extract with a declared schema.
 
     Quoted fields may hold commas, doubled quotes, CR and LF, so records may
-    span lines; CRLF and LF line ends are both accepted and the line-end CR
-    never reaches the last column.  An empty field, quoted or not, is NULL.
-    A row that does not parse fails the read (FAILFAST).
+    span lines.  CRLF and LF line ends are both recognised and never reach
+    the last field; a CR inside a quoted value is kept.  (The parser stores a
+    CRLF pair inside a quoted value as LF.)  An empty field, quoted or not, is
+    NULL.  Fields are parsed as text and cast to the declared types; a row
+    with the wrong number of fields or a value that does not parse fails the
+    read, naming the file.
     """
-    df = (
-        spark.read.schema(ddl)
+    typed = StructType.fromDDL(ddl) if hasattr(StructType, "fromDDL") else spark.createDataFrame([], ddl).schema
+    as_text = StructType([StructField(f.name, StringType()) for f in typed.fields])
+    raw = (
+        spark.read.schema(as_text)
         .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("enforceSchema", True)
         .csv(path)
     )
-    return df.select(
-        [
-            F.when(F.col(f.name) == "", F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, StringType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    cols = []
+    for f in typed.fields:
+        text = F.when(F.col(f.name) == "", F.lit(None)).otherwise(F.col(f.name))
+        if isinstance(f.dataType, StringType):
+            cols.append(text.alias(f.name))
+            continue
+        value = text.try_cast(f.dataType)
+        bad = F.raise_error(F.concat(F.lit(f"{path}: column {f.name} cannot be read as {f.dataType.simpleString()}: "),
+                                     text))
+        cols.append(F.when(text.isNotNull() & value.isNull(), bad).otherwise(value).alias(f.name))
+    return raw.select(cols)
 
 
 def ingest_csv(spark: SparkSession, csv_dir: str, store, tables=None, file_pattern: str = "{TABLE}.csv") -> DataFrame:
