@@ -101,7 +101,8 @@ def upsert(target: DataFrame, src: DataFrame, keys: list[str], compare: list[str
         from carestar.operators.keys import max_key
 
         start = key_start if key_start is not None else max_key(target, key_col)
-        inserts = assign_keys(inserts, order_by or keys, key_col, start, key_type=key_type, store=store)
+        inserts = assign_keys(inserts, order_by or keys, key_col, start, key_type=key_type, store=store,
+                              stable=store is not None)
     new_rows = inserts.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
     return merged_existing.unionByName(new_rows), labelled
 
@@ -135,7 +136,7 @@ def scd2(target: DataFrame, src: DataFrame, keys: list[str], tracked: list[str],
     fresh = labelled.drop("action").withColumn("validfrom", as_of_col).withColumn(
         "validto", F.lit(END_OF_TIME).cast("timestamp_ntz")).withColumn("iscurrent", F.lit(True))
     start = key_start if key_start is not None else max_key(target, key_col)
-    fresh = assign_keys(fresh, keys, key_col, start, key_type=key_type, store=store)
+    fresh = assign_keys(fresh, keys, key_col, start, key_type=key_type, store=store, stable=store is not None)
     fresh = fresh.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
     return kept.select(*target.columns).unionByName(closed.select(*target.columns)).unionByName(fresh)
 

@@ -3,9 +3,10 @@
 Parquet has no row-level DML, and overwriting a folder that the same plan
 reads destroys it.  So every write lands in a new, uniquely named segment
 folder, and a table's current content is the list of segments named by its
-latest commit record.  Commit records live in an append-only JSON log written
-by Spark: a record appears completely or not at all, so a load that dies
-after writing its segment leaves the table unchanged.
+latest commit record.  Commit records live in an append-only log, a folder
+of small JSON files written by the driver, one per commit; a commit appears
+completely or not at all, so a load that dies after writing its segment
+leaves the table unchanged.
 
 The same log carries the control rows (watermarks per incremental target)
 and the audit rows (procedure, action, object, UTC time, rows), so a load
@@ -16,11 +17,13 @@ ever recorded after the data it describes.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
+import pyarrow.fs as pafs
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 CONTROL_COLUMNS = ["table_name", "last_processed_id", "last_run_status", "last_run_timestamp", "last_processed_date",
                    "last_modified_timestamp", "error_message"]
@@ -34,14 +37,25 @@ AUDIT_DDL = (
     "procedure_name string, action_name string, object_name string, execution_datetime timestamp_ntz, "
     "affected_row_number bigint, layer string, status string, message string"
 )
-LOG_DDL = (
-    "seq bigint, kind string, table_name string, segments array<string>, max_key bigint, batch_id bigint, "
-    "last_processed_id bigint, last_run_status string, last_run_timestamp timestamp_ntz, "
-    "last_processed_date date, last_modified_timestamp timestamp_ntz, error_message string, "
-    "procedure_name string, action_name string, object_name string, execution_datetime timestamp_ntz, "
-    "affected_row_number bigint, layer string, status string, message string"
-)
-LOG_COLUMNS = [c.strip().split(" ")[0] for c in LOG_DDL.split(",")]
+
+
+_DATETIME_FIELDS = {"last_run_timestamp", "last_modified_timestamp", "execution_datetime"}
+_DATE_FIELDS = {"last_processed_date"}
+
+
+def _encode(rec: dict) -> dict:
+    return {k: (v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else v) for k, v in rec.items()}
+
+
+def _decode(rec: dict) -> dict:
+    out = dict(rec)
+    for k in _DATETIME_FIELDS & out.keys():
+        if out[k] is not None:
+            out[k] = dt.datetime.fromisoformat(out[k])
+    for k in _DATE_FIELDS & out.keys():
+        if out[k] is not None:
+            out[k] = dt.date.fromisoformat(out[k])
+    return out
 
 
 def _utcnow() -> dt.datetime:
@@ -73,13 +87,28 @@ class Warehouse:
             self._load_log()
 
     # -- commit log ----------------------------------------------------------------
+    # One small JSON file per commit, named by a zero-padded sequence number,
+    # written by the driver through pyarrow's file systems (local, HDFS, S3,
+    # GCS): written under a temporary name and renamed, or put as one object
+    # where the store has no rename.  Readers list the folder and apply the
+    # commits in order.
+    def _fs(self):
+        if not hasattr(self, "_filesystem"):
+            uri = self.root
+            if uri.startswith("file:") and not uri.startswith("file://"):
+                uri = "file://" + uri[len("file:"):]
+            self._filesystem, self._fs_root = pafs.FileSystem.from_uri(uri)
+        return self._filesystem, self._fs_root
+
     def _load_log(self) -> None:
-        try:
-            records = self.spark.read.schema(LOG_DDL).json(f"{self.root}/_log").collect()
-        except AnalysisException:
-            records = []
-        for r in sorted(records, key=lambda r: r["seq"]):
-            self._apply(r.asDict())
+        fs, root = self._fs()
+        info = fs.get_file_info(pafs.FileSelector(f"{root}/_log", allow_not_found=True))
+        names = sorted(i.path for i in info if i.is_file and i.path.endswith(".json"))
+        for path in names:
+            with fs.open_input_stream(path) as fh:
+                for line in fh.read().decode("utf-8").splitlines():
+                    if line.strip():
+                        self._apply(_decode(json.loads(line)))
 
     def _apply(self, rec: dict) -> None:
         self._seq = max(self._seq, rec["seq"])
@@ -94,15 +123,23 @@ class Warehouse:
             self._audit.append({c: rec.get(c) for c in AUDIT_COLUMNS})
 
     def _commit(self, records: list[dict]) -> None:
-        """Append records to the log in one small write, then apply them."""
-        rows = []
-        for rec in records:
-            self._seq += 1
-            rec = dict(rec, seq=self._seq)
-            rows.append(tuple(rec.get(c) for c in LOG_COLUMNS))
-        self.spark.createDataFrame(rows, LOG_DDL).coalesce(1).write.mode("append").json(f"{self.root}/_log")
-        for row in rows:
-            self._apply(dict(zip(LOG_COLUMNS, row)))
+        """Append one commit holding ``records`` to the log, then apply them."""
+        fs, root = self._fs()
+        seq = self._seq + 1
+        stamped = [dict(rec, seq=seq) for rec in records]
+        body = "\n".join(json.dumps(_encode(r)) for r in stamped).encode("utf-8")
+        fs.create_dir(f"{root}/_log", recursive=True)
+        final = f"{root}/_log/{seq:020d}.json"
+        if fs.type_name in ("s3", "gcs"):
+            with fs.open_output_stream(final) as out:
+                out.write(body)
+        else:
+            temp = f"{root}/_log/.{seq:020d}.{uuid.uuid4().hex}.tmp"
+            with fs.open_output_stream(temp) as out:
+                out.write(body)
+            fs.move(temp, final)
+        for rec in stamped:
+            self._apply(rec)
 
     @staticmethod
     def _audit_record(procedure: str, action: str, obj: str, rows: int, layer: str = "dw", status: str = "SUCCESS",
@@ -143,7 +180,8 @@ class Warehouse:
         return self._max_keys.get(name)
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite", sort_by: list[str] | None = None,
-              key_col: str | None = None, audit: dict | None = None, batch_id: int | None = None) -> int:
+              key_col: str | None = None, audit: dict | None = None, batch_id: int | None = None,
+              observe: dict | None = None) -> int:
         """Write ``df`` as a new segment and commit it; returns rows written.
 
         ``overwrite`` replaces the table, ``append`` adds the segment.  Rows
@@ -152,16 +190,21 @@ class Warehouse:
         files on later range filters.  ``audit`` (procedure, action, layer)
         adds an audit row for the written rows to the same commit.
         ``batch_id`` records the stream batch the write belongs to, committed
-        atomically with the data (see :meth:`last_batch`).
+        atomically with the data (see :meth:`last_batch`).  ``observe`` maps
+        names to aggregate expressions computed during the write; their values
+        are left in :attr:`last_metrics`.
         """
         segment = f"{self.root}/{name}/seg-{uuid.uuid4().hex}"
         obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if key_col:
             metrics.append(F.max(F.when(F.col(key_col) > 0, F.col(key_col))).alias("max_key"))
+        for alias, expr in (observe or {}).items():
+            metrics.append(expr.alias(alias))
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.observe(obs, *metrics).write.mode("errorifexists").parquet(segment)
         stats = obs.get
+        self.last_metrics = dict(stats)
         rows = int(stats.get("rows") or 0)
         segments = [segment] if mode == "overwrite" else self._tables.get(name, []) + [segment]
         max_key = None

@@ -68,10 +68,13 @@ def stage_incremental(store, name: str, source: DataFrame, column: str | None =
         written = store.read(target).where(F.col(column) > mark_lit).select("row_id")
         fresh = fresh.join(written, "row_id", "left_anti")
     rows = store.write(target, fresh, mode="append", sort_by=[column],
-                       audit={"procedure": f"stage_{name}", "layer": "staging"})
-
-    top = store.read(target).where(F.col(column) > mark_lit).agg(F.max(column).alias("m")).collect()[0]["m"]
-    new_mark = mark if top is None else top
+                       audit={"procedure": f"stage_{name}", "layer": "staging"},
+                       observe={"top": F.max(column)})
+    top = store.last_metrics.get("top")
+    if state.get("last_run_status") == "FAILED":
+        # A failed run may have committed rows without moving the mark.
+        top = store.read(target).where(F.col(column) > mark_lit).agg(F.max(column).alias("m")).collect()[0]["m"]
+    new_mark = mark if top is None else (top if mark is None or isinstance(mark, str) or top > mark else mark)
     if is_id:
         store.set_state(target, last_processed_id=int(new_mark))
     else:
