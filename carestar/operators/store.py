@@ -24,6 +24,7 @@ import pyarrow.fs as pafs
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CONTROL_COLUMNS = ["table_name", "last_processed_id", "last_run_status", "last_run_timestamp", "last_processed_date",
                    "last_modified_timestamp", "error_message"]
@@ -76,6 +77,8 @@ class Warehouse:
         self._tables: dict[str, list[str]] = {}
         self._max_keys: dict[str, int | None] = {}
         self._batches: dict[str, int] = {}
+        self._months: dict[str, list] = {}
+        self._schemas: dict[str, str] = {}
         self._control: dict[str, dict] = {}
         self._audit: list[dict] = []
         self._seq = 0
@@ -114,6 +117,9 @@ class Warehouse:
         self._seq = max(self._seq, rec["seq"])
         if rec["kind"] == "table":
             self._tables[rec["table_name"]] = list(rec["segments"])
+            self._months[rec["table_name"]] = list(rec.get("months") or [None] * len(rec["segments"]))
+            if rec.get("schema"):
+                self._schemas[rec["table_name"]] = rec["schema"]
             self._max_keys[rec["table_name"]] = rec.get("max_key")
             if rec.get("batch_id") is not None:
                 self._batches[rec["table_name"]] = rec["batch_id"]
@@ -163,7 +169,24 @@ class Warehouse:
             return self.spark.createDataFrame([tuple(r.get(c) for c in AUDIT_COLUMNS) for r in self._audit], AUDIT_DDL)
         if name not in self._tables:
             raise KeyError(f"table {name} does not exist in {self.root}")
-        return self.spark.read.parquet(*self._tables[name])
+        return self._read_segments(name, self._tables[name])
+
+    def read_months(self, name: str, first: int | None = None, last: int | None = None) -> DataFrame:
+        """Only the month segments of a month-partitioned table whose month
+        (yyyyMM) lies in ``[first, last]``; segments without a month are
+        always read."""
+        picked = [p for p, m in zip(self._tables[name], self._months[name])
+                  if m is None or ((first is None or m >= first) and (last is None or m <= last))]
+        return self._read_segments(name, picked)
+
+    def _read_segments(self, name: str, paths: list[str]) -> DataFrame:
+        schema = self._schemas.get(name)
+        if schema is not None:
+            struct = StructType.fromJson(json.loads(schema))
+            if not paths:
+                return self.spark.createDataFrame([], struct)
+            return self.spark.read.schema(struct).parquet(*paths)
+        return self.spark.read.parquet(*paths)
 
     def read_or(self, name: str, ddl: str) -> DataFrame:
         """The table, or an empty frame with the given schema if absent."""
@@ -181,7 +204,7 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite", sort_by: list[str] | None = None,
               key_col: str | None = None, audit: dict | None = None, batch_id: int | None = None,
-              observe: dict | None = None) -> int:
+              observe: dict | None = None, month_col: str | None = None, keep: list | None = None) -> int:
         """Write ``df`` as a new segment and commit it; returns rows written.
 
         ``overwrite`` replaces the table, ``append`` adds the segment.  Rows
@@ -192,7 +215,11 @@ class Warehouse:
         ``batch_id`` records the stream batch the write belongs to, committed
         atomically with the data (see :meth:`last_batch`).  ``observe`` maps
         names to aggregate expressions computed during the write; their values
-        are left in :attr:`last_metrics`.
+        are left in :attr:`last_metrics`.  ``month_col`` (a yyyyMMdd integer
+        column) splits the segment into one folder per month, recorded
+        separately, so later loads can read or replace single months.
+        ``keep`` lists (segment, month) pairs of the current table that an
+        overwrite keeps alongside the new segment.
         """
         segment = f"{self.root}/{name}/seg-{uuid.uuid4().hex}"
         obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
@@ -201,18 +228,41 @@ class Warehouse:
             metrics.append(F.max(F.when(F.col(key_col) > 0, F.col(key_col))).alias("max_key"))
         for alias, expr in (observe or {}).items():
             metrics.append(expr.alias(alias))
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        out.observe(obs, *metrics).write.mode("errorifexists").parquet(segment)
+        out = df
+        if month_col:
+            out = out.withColumn("month_key", (F.col(month_col) / 100).cast("int"))
+            # One entry per month written: bounded by the calendar's months.
+            metrics.append(F.collect_set("month_key").alias("_months"))
+            metrics.append(F.count_if(F.col("month_key").isNull()).alias("_null_months"))
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        writer = out.observe(obs, *metrics).write.mode("errorifexists")
+        (writer.partitionBy("month_key") if month_col else writer).parquet(segment)
         stats = obs.get
         self.last_metrics = dict(stats)
         rows = int(stats.get("rows") or 0)
-        segments = [segment] if mode == "overwrite" else self._tables.get(name, []) + [segment]
+        if month_col:
+            months = sorted(stats.get("_months") or [])
+            new_segments = [f"{segment}/month_key={m}" for m in months]
+            new_months = list(months)
+            if stats.get("_null_months"):
+                new_segments.append(f"{segment}/month_key=__HIVE_DEFAULT_PARTITION__")
+                new_months.append(None)
+        else:
+            new_segments, new_months = [segment], [None]
+        if mode == "overwrite":
+            kept = list(keep or [])
+        else:
+            kept = list(zip(self._tables.get(name, []), self._months.get(name, [])))
+        segments = [p for p, _ in kept] + new_segments
+        months_all = [m for _, m in kept] + new_months
         max_key = None
         if key_col:
-            previous = self._max_keys.get(name) if mode == "append" else None
+            previous = self._max_keys.get(name) if (mode == "append" or keep) else None
             candidates = [v for v in (stats.get("max_key"), previous) if v is not None]
             max_key = int(max(candidates)) if candidates else 0
-        records = [{"kind": "table", "table_name": name, "segments": segments, "max_key": max_key,
+        records = [{"kind": "table", "table_name": name, "segments": segments, "months": months_all,
+                    "schema": df.schema.json(), "max_key": max_key,
                     "batch_id": batch_id if batch_id is not None else self._batches.get(name)}]
         if audit is not None:
             records.append(self._audit_record(audit.get("procedure", f"load_{name}"), audit.get("action", "INSERT"),
@@ -220,6 +270,24 @@ class Warehouse:
         self._commit(records)
         return rows
 
+    def replace_days(self, name: str, rows: DataFrame, day_col: str, lo: int, hi: int, **write_options) -> int:
+        """Replace the inclusive yyyyMMdd range ``[lo, hi]`` of a
+        month-partitioned table with ``rows`` (which should lie in the range).
+
+        Only the months the range touches are rewritten: their rows outside
+        the range are carried over into the new month segments, and every
+        other month segment is kept as it is.  Days of the range that get no
+        new rows end up empty.  Returns the rows written.
+        """
+        first, last = lo // 100, hi // 100
+        pairs = list(zip(self._tables.get(name, []), self._months.get(name, [])))
+        touched = [p for p, m in pairs if m is None or first <= m <= last]
+        keep = [(p, m) for p, m in pairs if m is not None and not first <= m <= last]
+        if touched:
+            carried = self._read_segments(name, touched).where(~F.col(day_col).between(lo, hi))
+            rows = carried.unionByName(rows.select(*carried.columns))
+        return self.write(name, rows, mode="overwrite", month_col=day_col, keep=keep, **write_options)
+
     def last_batch(self, name: str) -> int:
         """The last stream batch committed into a table (-1 if none); a
         replayed batch at or below it is skipped, which makes stream sinks

@@ -90,16 +90,20 @@ def load_fact_lab_event(store, labs: DataFrame, dim_patient: DataFrame, dim_lab_
     rows = lab_event_rows(fresh, dim_patient, dim_lab_items, current_only=not as_written)
     keys = ["row_id", "labtest_sk"] if as_written else ["row_id"]
     if store.exists(target):
-        already = store.read(target)
-        if as_written:
-            already = already.where(F.col("row_id") > F.lit(mark))
-        elif mark is not None:
-            already = already.where(F.col("date_sk") >= F.lit(int(mark.strftime("%Y%m%d"))))
+        # Rows a stopped earlier run may have written lie at or after the mark's
+        # day, so only those months are read.
+        if as_written or mark is None:
+            already = store.read(target)
+            if as_written:
+                already = already.where(F.col("row_id") > F.lit(mark))
+        else:
+            day = int(mark.strftime("%Y%m%d"))
+            already = store.read_months(target, first=day // 100).where(F.col("date_sk") >= F.lit(day))
         rows = rows.join(already.select(*keys), keys, "left_anti")
     start = store.key_start(target, "lab_event_sk")
     keyed = assign_keys(rows, keys, "lab_event_sk", start, key_type="bigint", store=store)
     written = store.write(target, keyed.select(*[c.split(" ")[0] for c in FACT_LAB_DDL.split(", ")]),
-                          mode="append", sort_by=["date_sk"], key_col="lab_event_sk")
+                          mode="append", sort_by=["date_sk"], key_col="lab_event_sk", month_col="date_sk")
     seen = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("chart_time").alias("t"), F.max("row_id").alias("i")).collect()[0]
     matched = written
     dropped = int(seen["n"]) - matched if not as_written else None
@@ -203,25 +207,33 @@ def load_fact_daily_icu(store, intake: DataFrame, outputs: DataFrame, items: Dat
     last = state.get("last_processed_date")
     lo, hi = reload_window(last, as_of, lookback)
     lo, hi = max(lo, CALENDAR_START), min(hi, CALENDAR_END)
-    current = store.read_or(target, FACT_DAILY_DDL)
     if lo > hi:
         store.audit(f"load_{target}", "INSERT", target, 0)
         return {"written": 0, "window": (lo, hi)}
     rows = daily_fluid_rows(intake, outputs, items, stays, dim_patient, lo, hi, as_written)
     rows = store.checkpoint(rows, "daily")
     lo_sk, hi_sk = int(lo.strftime("%Y%m%d")), int(hi.strftime("%Y%m%d"))
-    kept = current.where(~F.col("date_sk").between(lo_sk, hi_sk))
     # Rows recomputed for a (day, patient, stay) that already had one keep its
-    # surrogate key, so a rerun on the same input changes nothing.
+    # surrogate key, so a rerun on the same input changes nothing.  Only the
+    # months the window touches are read and rewritten.
     natural = ["date_sk", "patient_sk", "icu_stay_id"]
-    previous = current.where(F.col("date_sk").between(lo_sk, hi_sk)).select(*natural, "snapshot_sk")
-    rows = rows.join(previous, natural, "left")
+    exists = store.exists(target)
+    if exists:
+        previous = store.read_months(target, lo_sk // 100, hi_sk // 100).where(
+            F.col("date_sk").between(lo_sk, hi_sk)).select(*natural, "snapshot_sk")
+        rows = rows.join(previous, natural, "left")
+    else:
+        rows = rows.withColumn("snapshot_sk", F.lit(None).cast("bigint"))
     reused = rows.where(F.col("snapshot_sk").isNotNull())
     start = store.key_start(target, "snapshot_sk")
     fresh = assign_keys(rows.where(F.col("snapshot_sk").isNull()).drop("snapshot_sk"), natural, "snapshot_sk", start,
                         key_type="bigint", store=store)
-    new = kept.unionByName(reused.select(*current.columns)).unionByName(fresh.select(*current.columns))
-    store.write(target, new, sort_by=["date_sk"], key_col="snapshot_sk")
+    cols = [c.split(" ")[0] for c in FACT_DAILY_DDL.split(", ")]
+    window_rows = reused.select(*cols).unionByName(fresh.select(*cols))
+    if exists:
+        store.replace_days(target, window_rows, "date_sk", lo_sk, hi_sk, sort_by=["date_sk"], key_col="snapshot_sk")
+    else:
+        store.write(target, window_rows, month_col="date_sk", sort_by=["date_sk"], key_col="snapshot_sk")
     top = rows.agg(F.max("date_sk").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
     newest = last
     if top["m"] is not None:
