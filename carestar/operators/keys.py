@@ -17,18 +17,16 @@ def max_key(df: DataFrame, key_col: str) -> int:
 
 
 def assign_keys(new: DataFrame, order_by: list[str], key_col: str, start_after: int = 0,
-                key_type: str = "int", partitions: int | None = None, store=None, stable: bool = False) -> DataFrame:
+                key_type: str = "int", partitions: int | None = None, store=None) -> DataFrame:
     """Number rows ``start_after + 1, + 2, ...`` in ascending ``order_by``.
 
     Equal to ``start_after + row_number() over (order by ...)`` but without a
     single-task window: rows are range-partitioned on the order, sorted within
     partitions and materialised once; per-partition counts (one small row per
     partition) give each partition its offset.  ``order_by`` must be unique,
-    so the result is the same on every rerun and partitioning.
-
-    ``stable=True`` says ``new`` is a plain read of materialised data, whose
-    partitions and row order are the same on every evaluation; then the
-    range partitioning is recomputed identically and need not be stored.
+    so the result is the same on every rerun and partitioning.  The ranged
+    rows must be stored: range boundaries come from a sample seeded per
+    execution, so two evaluations of the same plan may split differently.
     """
     spark = new.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,8 +36,7 @@ def assign_keys(new: DataFrame, order_by: list[str], key_col: str, start_after:
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
     )
-    if not stable:
-        ranged = store.checkpoint(ranged, "keys") if store is not None else ranged.checkpoint(eager=True)
+    ranged = store.checkpoint(ranged, "keys") if store is not None else ranged.checkpoint(eager=True)
     counts = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], start_after
     for part, count in counts:

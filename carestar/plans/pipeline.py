@@ -109,3 +109,29 @@ def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 __all__ = ["LoadFailed", "load_warehouse", "load_warehouse_job", "table_counts", "SOURCES"]
+
+
+def _load_counts_sql() -> str:
+    """Reference SQL (DuckDB): the row count of every table a first full load
+    writes, from the reference SQL of each load."""
+    from carestar.plans.clinical import (
+        FACT_DAILY_ICU_STATUS_SQL, FACT_ICU_CLINICAL_JOURNEY_SQL, FACT_LAB_EVENT_SQL,
+    )
+    from carestar.plans.dimensions import DIM_DIAGNOSIS_SQL, DIM_FACILITY_SQL, DIM_LAB_ITEMS_SQL, DIM_PATIENT_SQL
+    from carestar.plans.operational import BRIDGE_DIAGNOSIS_GROUP_SQL, FACT_HOSPITAL_ADMISSIONS_SQL
+    from carestar.plans.staging import STAGED_TABLE_SQL
+    from carestar.sources.schemas import CORE_TABLES
+
+    parts = [(f"stage_{t}", STAGED_TABLE_SQL[t]) for t in CORE_TABLES] + [
+        ("dim_diagnosis", DIM_DIAGNOSIS_SQL), ("dim_patient", DIM_PATIENT_SQL), ("dim_lab_items", DIM_LAB_ITEMS_SQL),
+        ("dim_facility", DIM_FACILITY_SQL), ("fact_hospital_admissions", FACT_HOSPITAL_ADMISSIONS_SQL),
+        ("bridge_diagnosis_group", BRIDGE_DIAGNOSIS_GROUP_SQL), ("fact_lab_event", FACT_LAB_EVENT_SQL),
+        ("fact_daily_icu_status", FACT_DAILY_ICU_STATUS_SQL),
+        ("fact_icu_clinical_journey", FACT_ICU_CLINICAL_JOURNEY_SQL),
+    ]
+    counts = [f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in parts]
+    counts.append("SELECT 'dim_date' AS table_name, CAST(4748 AS BIGINT) AS row_count")
+    return "\nUNION ALL\n".join(counts)
+
+
+LOAD_WAREHOUSE_COUNTS_SQL = _load_counts_sql()

@@ -95,3 +95,15 @@ def test_lab_items_versions(spark, store):
     got = sorted((r.labtest_key, r.item_id, r.label, r.iscurrent, r.validto == t2) for r in dim.collect())
     assert got == [(-1, -1, "Unknown", True, False), (1, 1, "t1", True, False), (2, 2, "t2", False, True),
                    (3, 3, "t3", True, False), (4, 2, "t2 rev", True, False), (5, 4, "t4", True, False)]
+
+
+def test_keys_follow_code_order_when_seeded_first(spark, store, sf001):
+    import duckdb
+
+    dimensions.initialize_dimensions(store)
+    codes = spark.read.parquet(f"{sf001}/d_icd_diagnoses.parquet")
+    dimensions.load_dim_diagnosis(store, codes)
+    got = sorted(map(tuple, store.read("dim_diagnosis").collect()))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW d_icd_diagnoses AS SELECT * FROM read_parquet('{sf001}/d_icd_diagnoses.parquet')")
+    assert got == sorted(con.sql(dimensions.DIM_DIAGNOSIS_SQL).fetchall())
