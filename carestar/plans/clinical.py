@@ -312,45 +312,38 @@ def load_fact_icu_journey(store, stays: DataFrame, admissions: DataFrame, proced
                           items: DataFrame, dim_patient: DataFrame, target: str = "fact_icu_clinical_journey") -> int:
     """Accumulating snapshot refresh keyed by stay.
 
-    The first run computes every stay.  Later runs recompute stays that are
-    new, whose stay row changed, or that have procedure or intake rows past
-    the stored arrival marks (row ids grow with arrival), then update every
-    milestone, duration and flag in place, NULLs included, never the patient,
-    admit date or admit time, and insert new stays.  Marks are stored after
-    the write.
+    Milestones are recomputed for every stay in one aggregation pass over the
+    matching events (aggregated before any join), then compared with the
+    snapshot: stays that are new are inserted, and stays whose stay row or
+    events changed get every milestone, duration and flag updated in place,
+    NULLs included, never the patient, admit date or admit time.  Comparing
+    results rather than trusting an arrival order of row ids makes late or
+    re-stamped events count.  The arrival marks (largest row ids seen) are
+    stored after the write for monitoring.  Returns rows inserted or updated.
     """
     p_state = store.get_state(f"{target}.procedures") or {}
     i_state = store.get_state(f"{target}.intake") or {}
-    first = not store.exists(target)
     current = store.read_or(target, FACT_JOURNEY_DDL)
-    all_procedures, all_intake = procedures, intake
-    if first:
-        touched_stays = stays
+    rows = store.checkpoint(
+        journey_rows(stays, admissions, journey_milestones(procedures, intake, items), dim_patient), "journey")
+    if store.exists(target):
+        known = current.select("icu_stay_id", *[F.col(c).alias(f"_old_{c}") for c in JOURNEY_REFRESHED])
+        j = rows.join(known, "icu_stay_id", "left")
+        differs = F.lit(False)
+        for c in JOURNEY_REFRESHED:
+            differs = differs | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+        touched = j.where(F.col("_old_ventilated_flag").isNull() | differs).select(*rows.columns)
+        touched = store.checkpoint(touched, "journey-touched")
     else:
-        p_new = procedures.where(F.col("row_id") > F.lit(p_state.get("last_processed_id") or 0)).select("icu_stay_id")
-        i_new = intake.where(F.col("row_id") > F.lit(i_state.get("last_processed_id") or 0)).select("icu_stay_id")
-        known = current.select("icu_stay_id", "icu_admit_time", "icu_discharge_time")
-        s = stays.select("icu_stay_id", "in_time", "out_time").join(known, "icu_stay_id", "left")
-        changed = s.where(
-            F.col("icu_admit_time").isNull()
-            | ~F.col("in_time").eqNullSafe(F.col("icu_admit_time"))
-            | ~F.col("out_time").eqNullSafe(F.col("icu_discharge_time"))
-        ).select("icu_stay_id")
-        touched = changed.unionByName(p_new).unionByName(i_new).where(F.col("icu_stay_id").isNotNull()).distinct()
-        touched_stays = stays.join(touched, "icu_stay_id", "left_semi")
-        procedures = procedures.join(touched, "icu_stay_id", "left_semi")
-        intake = intake.join(touched, "icu_stay_id", "left_semi")
-    rows = journey_rows(touched_stays, admissions, journey_milestones(procedures, intake, items), dim_patient)
-    rows = store.checkpoint(rows, "journey")
-    updated = update_from(current, rows, ["icu_stay_id"], JOURNEY_REFRESHED)
-    inserted = rows.join(current.select("icu_stay_id"), "icu_stay_id", "left_anti")
+        touched = rows
+    updated = update_from(current, touched, ["icu_stay_id"], JOURNEY_REFRESHED)
+    inserted = touched.join(current.select("icu_stay_id"), "icu_stay_id", "left_anti")
     store.write(target, updated.unionByName(inserted.select(*current.columns)))
-    written = rows.count()
-    pm = all_procedures.agg(F.max("row_id").alias("m")).collect()[0]["m"]
-    im = all_intake.agg(F.max("row_id").alias("m")).collect()[0]["m"]
+    written = touched.count()
+    marks = procedures.agg(F.max("row_id").alias("m")).collect()[0]["m"], intake.agg(F.max("row_id").alias("m")).collect()[0]["m"]
     store.set_states(
-        {f"{target}.procedures": {"last_processed_id": max(int(pm or 0), int(p_state.get("last_processed_id") or 0))},
-         f"{target}.intake": {"last_processed_id": max(int(im or 0), int(i_state.get("last_processed_id") or 0))},
+        {f"{target}.procedures": {"last_processed_id": max(int(marks[0] or 0), int(p_state.get("last_processed_id") or 0))},
+         f"{target}.intake": {"last_processed_id": max(int(marks[1] or 0), int(i_state.get("last_processed_id") or 0))},
          target: {}},
         audit=[{"procedure": f"load_{target}", "action": "MERGE", "obj": target, "rows": written}])
     return written
