@@ -66,8 +66,10 @@ def _unit(c):
 
 def ward_transfer_flows(transfers: DataFrame) -> DataFrame:
     """Movements between care locations per year (no unit means a ward)."""
-    t = distinct_rows(transfers.select("row_id", "event_type", "in_time", "prev_careunit", "curr_careunit"))
-    t = t.where((F.lower(F.trim("event_type")) == "transfer") & F.col("in_time").isNotNull())
+    # Repeated rows are exact copies, so filtering before collapsing them is
+    # equivalent and shrinks the shuffle by row id.
+    t = transfers.select("row_id", "event_type", "in_time", "prev_careunit", "curr_careunit")
+    t = distinct_rows(t.where((F.lower(F.trim("event_type")) == "transfer") & F.col("in_time").isNotNull()))
     return t.groupBy(F.year("in_time").alias("year"), _unit("prev_careunit").alias("from_unit"),
                      _unit("curr_careunit").alias("to_unit")).agg(F.count(F.lit(1)).alias("movements"))
 
@@ -113,14 +115,19 @@ def comorbidity_pairs(diagnoses: DataFrame, codes: DataFrame, min_admissions: in
         (F.col("admissions") * F.lit(n_all) / (F.col("n_a") * F.col("n_b"))).cast("double").alias("lift"))
 
 
-def numeric_labs(labs: DataFrame) -> DataFrame:
-    return distinct_rows(labs).where(F.col("value_num").isNotNull())
+def numeric_labs(labs: DataFrame, *conditions) -> DataFrame:
+    """Distinct results with a numeric value (and any extra conditions),
+    filtered before the row-id shuffle that collapses repeated rows."""
+    cond = F.col("value_num").isNotNull()
+    for c in conditions:
+        cond = cond & c
+    return distinct_rows(labs.where(cond))
 
 
 def lab_value_stats_by_item_month(labs: DataFrame) -> DataFrame:
     """Monthly count, mean, sample standard deviation, minimum and maximum of
     numeric results per test."""
-    l = numeric_labs(labs).where(F.col("chart_time").isNotNull())
+    l = numeric_labs(labs.select("row_id", "item_id", "chart_time", "value_num"), F.col("chart_time").isNotNull())
     return l.groupBy("item_id", F.year("chart_time").alias("year"), F.month("chart_time").alias("month")).agg(
         F.count(F.lit(1)).alias("results"), F.avg("value_num").alias("mean_value"),
         F.stddev_samp("value_num").alias("stddev_value"), F.min("value_num").alias("min_value"),
@@ -143,8 +150,8 @@ def lab_outliers(labs: DataFrame, threshold: float = 3.0) -> DataFrame:
 def latest_lab_per_admission(labs: DataFrame) -> DataFrame:
     """The latest result of each test within each admission (ties to the
     highest row id)."""
-    l = distinct_rows(labs).where(F.col("admission_id").isNotNull() & F.col("chart_time").isNotNull())
-    l = l.select("admission_id", "item_id", "chart_time", "row_id", "value", "value_num")
+    l = labs.select("admission_id", "item_id", "chart_time", "row_id", "value", "value_num")
+    l = distinct_rows(l.where(F.col("admission_id").isNotNull() & F.col("chart_time").isNotNull()))
     return latest_per_key(l, ["admission_id", "item_id"], ["chart_time", "row_id"]).select(
         "admission_id", "item_id", "row_id", "chart_time", "value", "value_num")
 
@@ -176,10 +183,10 @@ def readmission_episodes(admissions: DataFrame, gap_days: int = 30) -> DataFrame
 
 def icu_stay_unit_path(transfers: DataFrame) -> DataFrame:
     """The ordered ICU care units of each stay, consecutive repeats collapsed."""
-    t = distinct_rows(transfers.select("row_id", "icu_stay_id", "in_time", "curr_careunit"))
-    t = t.select("row_id", "icu_stay_id", "in_time", F.upper(F.trim("curr_careunit")).alias("unit")).where(
+    t = transfers.select("row_id", "icu_stay_id", "in_time", F.upper(F.trim("curr_careunit")).alias("unit")).where(
         F.col("icu_stay_id").isNotNull() & F.col("in_time").isNotNull() & F.col("unit").isNotNull()
         & (F.col("unit") != ""))
+    t = distinct_rows(t)
     steps = t.groupBy("icu_stay_id").agg(F.sort_array(F.collect_list(F.struct("in_time", "row_id", "unit"))).alias("s"))
     units = F.transform("s", lambda x: x["unit"])
     kept = F.filter(F.sequence(F.lit(1), F.size(units)),
@@ -191,10 +198,10 @@ def icu_stay_unit_path(transfers: DataFrame) -> DataFrame:
 def ventilation_periods(procedures: DataFrame, items: DataFrame) -> DataFrame:
     """Merge each stay's overlapping or touching ventilation procedures."""
     vent_items = items.where(F.coalesce(F.col("category").ilike("%respiratory%"), F.lit(False))).select("item_id")
-    p = distinct_rows(procedures.select("row_id", "icu_stay_id", "item_id", "start_time", "end_time"))
-    p = p.join(vent_items, "item_id", "left_semi").where(
+    p = procedures.select("row_id", "icu_stay_id", "item_id", "start_time", "end_time").where(
         F.col("icu_stay_id").isNotNull() & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
         & (F.col("end_time") >= F.col("start_time")))
+    p = distinct_rows(p.join(vent_items, "item_id", "left_semi"))
     order = Window.partitionBy("icu_stay_id").orderBy("start_time", "end_time", "row_id")
     running_end = F.max("end_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
     p = p.withColumn("_new", (running_end.isNull() | (F.col("start_time") > running_end)).cast("int"))
@@ -212,8 +219,9 @@ def first_day_lab_summary(stays: DataFrame, labs: DataFrame) -> DataFrame:
     Results join stays on admission (an equi-join) and the time window is a
     filter on the joined rows."""
     s = first_per_key(stays.select("icu_stay_id", "row_id", "hadm_id", "in_time"), ["icu_stay_id"], ["row_id"])
-    l = numeric_labs(labs).select("row_id", F.col("admission_id").alias("hadm_id"), "item_id", "chart_time",
-                                  "value_num").where(F.col("chart_time").isNotNull())
+    l = numeric_labs(labs.select("row_id", "admission_id", "item_id", "chart_time", "value_num"),
+                     F.col("chart_time").isNotNull(), F.col("admission_id").isNotNull()).withColumnRenamed(
+        "admission_id", "hadm_id")
     j = l.join(s.select("icu_stay_id", "hadm_id", "in_time"), "hadm_id").where(
         (F.col("chart_time") >= F.col("in_time"))
         & (F.col("chart_time") <= F.col("in_time") + F.expr("INTERVAL 24 HOURS")))
@@ -231,12 +239,12 @@ def late_arrival_report(intake: DataFrame, outputs: DataFrame, procedures: DataF
         ("procedure_events_mv", procedures, "start_time"),
     ]
     parts = [
-        distinct_rows(df.select("row_id", F.col(col).alias("event_time"), "store_time")).select(
+        distinct_rows(df.select("row_id", F.col(col).alias("event_time"), "store_time").where(
+            F.col("event_time").isNotNull() & F.col("store_time").isNotNull())).select(
             F.lit(name).alias("table_name"), "event_time", "store_time")
         for name, df, col in feeds
     ]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).where(
-        F.col("event_time").isNotNull() & F.col("store_time").isNotNull())
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     delay = elapsed_hours("event_time", "store_time")
     return rows.groupBy("table_name", F.year("event_time").alias("year"), F.month("event_time").alias("month")).agg(
         F.count(F.lit(1)).alias("event_rows"), F.count_if(delay > 24).alias("late_rows"),
