@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from carestar.functions.calendar import boundary_diff, date_key, ts_literal
 from carestar.functions.numeric import div_round2
@@ -13,6 +12,7 @@ from carestar.functions.text import norm_text
 from carestar.operators.incremental import affected_history
 from carestar.operators.keys import latest_per_key, lookup_key
 from carestar.operators.merge import insert_new, upsert
+from carestar.operators.ordered import next_in_group
 
 FACT_ADMISSIONS_DDL = (
     "admission_sk int, admission_id bigint, patient_sk int, admit_date_sk int, disch_date_sk int, "
@@ -33,18 +33,20 @@ FACT_BED_DDL = (
 
 # -- admissions fact ---------------------------------------------------------------
 def admission_rows(admissions: DataFrame, transfers: DataFrame, dim_patient: DataFrame,
-                   as_written: bool = False) -> DataFrame:
+                   as_written: bool = False, store=None) -> DataFrame:
     """Measures of each admission (without the surrogate key).
 
     ``next`` is the patient's following admission by admit time, then row
     id.  Only a next admission that starts at or after this discharge counts:
     then days to it are ``diff(hour)/24`` and it is a readmission when
     ``diff(day) <= 30``.  ``as_written`` keeps only admissions with such a
-    next admission, which drops each patient's last admission.
+    next admission, which drops each patient's last admission.  The next
+    admission is found without a per-patient window, so a patient with a
+    very large number of admissions does not become one task.
     """
     adm = admissions.select("row_id", "subject_id", "hadm_id", "admit_time", "disch_time", "hospital_expire_flag")
-    by_patient = Window.partitionBy("subject_id").orderBy("admit_time", "row_id")
-    adm = adm.withColumn("_next", F.lead("admit_time").over(by_patient))
+    adm = next_in_group(adm, "subject_id", ["admit_time", "row_id"], ["admit_time"], prefix="_next_", store=store)
+    adm = adm.withColumnRenamed("_next_admit_time", "_next")
     follows = F.col("_next").isNotNull() & (F.col("_next") >= F.col("disch_time"))
     if as_written:
         adm = adm.where(follows)
@@ -100,7 +102,7 @@ def load_fact_admissions(store, admissions: DataFrame, transfers: DataFrame, dim
         patients = new_adm.select("subject_id").unionByName(new_tr.select("subject_id"))
         adm = affected_history(admissions, patients, ["subject_id"])
         tr = transfers.join(adm.select("hadm_id"), "hadm_id", "left_semi")
-    rows = admission_rows(adm, tr, dim_patient, as_written)
+    rows = admission_rows(adm, tr, dim_patient, as_written, store=store)
     current = store.read_or(target, FACT_ADMISSIONS_DDL)
     merged, labelled = upsert(current, rows, ["admission_id"], ADMISSION_UPDATABLE, ADMISSION_UPDATABLE,
                               key_col="admission_sk", order_by=["admission_id"], store=store,

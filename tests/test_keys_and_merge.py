@@ -102,3 +102,18 @@ def test_store_commits_are_atomic_and_reloadable(spark, store):
     assert again.read("t").count() == 5
     assert again.get_state("t")["last_processed_id"] == 7
     assert [r.affected_row_number for r in again.read("etl_log").collect()] == [3]
+
+
+def test_next_in_group_matches_lead_with_a_hot_key(spark, store):
+    from pyspark.sql.window import Window
+
+    from carestar.operators.ordered import next_in_group
+
+    # One key holds most rows, so it spans many range partitions; a few keys are tiny.
+    hot = spark.range(0, 3000).select(F.lit(7).alias("k"), (F.col("id") * 13 % 3000).alias("t"), F.col("id").alias("r"))
+    cold = spark.range(0, 40).select((F.col("id") % 9).alias("k"), (F.col("id") % 4).alias("t"), F.col("id").alias("r"))
+    df = hot.unionByName(cold)
+    got = {r.r: r.next_t for r in next_in_group(df, "k", ["t", "r"], ["t"], store=store).collect()}
+    w = Window.partitionBy("k").orderBy("t", "r")
+    expected = {r.r: r.n for r in df.withColumn("n", F.lead("t").over(w)).collect()}
+    assert got == expected and len(got) == 3040
