@@ -111,7 +111,8 @@ def test_next_in_group_matches_lead_with_a_hot_key(spark, store):
 
     # One key holds most rows, so it spans many range partitions; a few keys are tiny.
     hot = spark.range(0, 3000).select(F.lit(7).alias("k"), (F.col("id") * 13 % 3000).alias("t"), F.col("id").alias("r"))
-    cold = spark.range(0, 40).select((F.col("id") % 9).alias("k"), (F.col("id") % 4).alias("t"), F.col("id").alias("r"))
+    cold = spark.range(0, 40).select((F.col("id") % 9).alias("k"), (F.col("id") % 4).alias("t"),
+                                     (F.col("id") + 100000).alias("r"))
     df = hot.unionByName(cold)
     got = {r.r: r.next_t for r in next_in_group(df, "k", ["t", "r"], ["t"], store=store).collect()}
     w = Window.partitionBy("k").orderBy("t", "r")
