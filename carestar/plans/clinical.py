@@ -309,7 +309,8 @@ JOURNEY_REFRESHED = [
 
 
 def load_fact_icu_journey(store, stays: DataFrame, admissions: DataFrame, procedures: DataFrame, intake: DataFrame,
-                          items: DataFrame, dim_patient: DataFrame, target: str = "fact_icu_clinical_journey") -> int:
+                          items: DataFrame, dim_patient: DataFrame, target: str = "fact_icu_clinical_journey",
+                          as_written: bool = False, run_time: dt.datetime | None = None) -> int:
     """Accumulating snapshot refresh keyed by stay.
 
     Milestones are recomputed for every stay in one aggregation pass over the
@@ -320,10 +321,20 @@ def load_fact_icu_journey(store, stays: DataFrame, admissions: DataFrame, proced
     results rather than trusting an arrival order of row ids makes late or
     re-stamped events count.  The arrival marks (largest row ids seen) are
     stored after the write for monitoring.  Returns rows inserted or updated.
+
+    ``as_written=True`` reproduces the legacy selection: after the first run,
+    only stays whose in or out time is at or after the previous run's clock
+    time (``run_time``, stored as the watermark) are recomputed, so
+    historical stays never refresh.
     """
     p_state = store.get_state(f"{target}.procedures") or {}
     i_state = store.get_state(f"{target}.intake") or {}
     current = store.read_or(target, FACT_JOURNEY_DDL)
+    if as_written and store.exists(target):
+        last = (store.get_state(target) or {}).get("last_modified_timestamp")
+        if last is not None:
+            recent = (F.col("in_time") >= ts_literal(last)) | (F.col("out_time") >= ts_literal(last))
+            stays = stays.where(recent)
     rows = store.checkpoint(
         journey_rows(stays, admissions, journey_milestones(procedures, intake, items), dim_patient), "journey")
     if store.exists(target):
@@ -344,7 +355,7 @@ def load_fact_icu_journey(store, stays: DataFrame, admissions: DataFrame, proced
     store.set_states(
         {f"{target}.procedures": {"last_processed_id": max(int(marks[0] or 0), int(p_state.get("last_processed_id") or 0))},
          f"{target}.intake": {"last_processed_id": max(int(marks[1] or 0), int(i_state.get("last_processed_id") or 0))},
-         target: {}},
+         target: {"last_modified_timestamp": run_time} if as_written else {}},
         audit=[{"procedure": f"load_{target}", "action": "MERGE", "obj": target, "rows": written}])
     return written
 
