@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestar.session import checkpoint_root
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -36,7 +38,7 @@ def assign_keys(new: DataFrame, order_by: list[str], key_col: str, start_after:
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
     )
-    ranged = store.checkpoint(ranged, "keys") if store is not None else ranged.checkpoint(eager=True)
+    ranged = store.checkpoint(ranged, "keys") if store is not None else _session_checkpoint(ranged)
     counts = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], start_after
     for part, count in counts:
@@ -102,3 +104,9 @@ def distinct_rows(df: DataFrame, key: str = "row_id") -> DataFrame:
     may be kept; this is a partial aggregation, combined map-side.
     """
     return df.dropDuplicates([key])
+
+
+def _session_checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the session's shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

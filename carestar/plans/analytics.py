@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from carestar.functions.calendar import elapsed_hours, elapsed_minutes
 from carestar.functions.text import clean_trailing_cr, norm_text
 from carestar.operators.keys import distinct_rows, first_per_key, latest_per_key
+from carestar.operators.ordered import ranged_rows, running_by_key
 from carestar.plans.dimensions import CALENDAR_END, CALENDAR_START
 
 
@@ -156,29 +157,31 @@ def latest_lab_per_admission(labs: DataFrame) -> DataFrame:
         "admission_id", "item_id", "row_id", "chart_time", "value", "value_num")
 
 
-def readmission_episodes(admissions: DataFrame, gap_days: int = 30) -> DataFrame:
+def readmission_episodes(admissions: DataFrame, gap_days: int = 30, store=None) -> DataFrame:
     """Care episodes: an admission continues the current episode when it
     starts at most ``gap_days`` after the latest discharge seen so far.
 
     Because admissions are in admit order, the latest discharge of all
     earlier admissions equals that of the current episode whenever it
-    matters, so a running maximum replaces the episode-by-episode fold.
+    matters, so a running maximum replaces the episode-by-episode fold.  The
+    running maximum and the episode count are computed on range partitions
+    with carries between them, so a patient with very many admissions is
+    spread over many tasks.
     """
     adm = first_per_key(admissions.select("hadm_id", "row_id", "subject_id", "admit_time", "disch_time"),
                         ["hadm_id"], ["row_id"])
     adm = adm.where(F.col("admit_time").isNotNull() & F.col("disch_time").isNotNull())
-    order = Window.partitionBy("subject_id").orderBy("admit_time", "row_id")
-    prior = order.rowsBetween(Window.unboundedPreceding, -1)
-    latest = F.max("disch_time").over(prior)
-    opens = latest.isNull() | (F.col("admit_time") > latest + F.expr(f"INTERVAL {gap_days * 24} HOURS"))
-    e = adm.withColumn("_new", opens.cast("int")).withColumn(
-        "episode_number", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    per_episode = Window.partitionBy("subject_id", "episode_number")
-    return e.select(
-        "hadm_id", "subject_id", "episode_number",
-        F.min("admit_time").over(per_episode).alias("episode_start"),
-        F.count(F.lit(1)).over(per_episode).cast("int").alias("admissions_in_episode"),
-    )
+    r = ranged_rows(adm, "subject_id", ["admit_time", "row_id"], store)
+    r = running_by_key(r, "subject_id", "disch_time", "max", "_latest", inclusive=False)
+    opens = F.col("_latest").isNull() | (F.col("admit_time") > F.col("_latest") + F.expr(f"INTERVAL {gap_days * 24} HOURS"))
+    r = r.withColumn("_new", opens.cast("long"))
+    r = running_by_key(r, "subject_id", "_new", "sum", "_episode", inclusive=True)
+    r = r.withColumn("episode_number", F.col("_episode").cast("int"))
+    episodes = r.groupBy("subject_id", "episode_number").agg(
+        F.min("admit_time").alias("episode_start"), F.count(F.lit(1)).cast("int").alias("admissions_in_episode"))
+    return r.select("hadm_id", "subject_id", "episode_number").join(
+        episodes, ["subject_id", "episode_number"]).select(
+        "hadm_id", "subject_id", "episode_number", "episode_start", "admissions_in_episode")
 
 
 def icu_stay_unit_path(transfers: DataFrame) -> DataFrame:

@@ -118,3 +118,22 @@ def test_next_in_group_matches_lead_with_a_hot_key(spark, store):
     w = Window.partitionBy("k").orderBy("t", "r")
     expected = {r.r: r.n for r in df.withColumn("n", F.lead("t").over(w)).collect()}
     assert got == expected and len(got) == 3040
+
+
+def test_running_by_key_matches_windows_with_a_hot_key(spark, store):
+    from pyspark.sql.window import Window
+
+    from carestar.operators.ordered import ranged_rows, running_by_key
+
+    hot = spark.range(0, 2500).select(F.lit(3).alias("k"), F.col("id").alias("t"), ((F.col("id") * 7) % 101).alias("v"))
+    cold = spark.range(0, 60).select((F.col("id") % 7).alias("k"), (F.col("id") + 10000).alias("t"),
+                                     (F.col("id") % 5).alias("v"))
+    df = hot.unionByName(cold)
+    r = ranged_rows(df, "k", ["t"], store)
+    r = running_by_key(r, "k", "v", "max", "m", inclusive=False)
+    r = running_by_key(r, "k", "v", "sum", "s", inclusive=True)
+    got = {(x.k, x.t): (x.m, x.s) for x in r.collect()}
+    w = Window.partitionBy("k").orderBy("t")
+    exp = df.withColumn("m", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
+        "s", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    assert got == {(x.k, x.t): (x.m, x.s) for x in exp.collect()} and len(got) == 2560
