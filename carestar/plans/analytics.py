@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from carestar.functions.calendar import elapsed_hours, elapsed_minutes
 from carestar.functions.text import clean_trailing_cr, norm_text
@@ -198,17 +197,21 @@ def icu_stay_unit_path(transfers: DataFrame) -> DataFrame:
     return steps.select("icu_stay_id", collapsed.alias("units")).withColumn("moves", (F.size("units") - 1).cast("int"))
 
 
-def ventilation_periods(procedures: DataFrame, items: DataFrame) -> DataFrame:
+def ventilation_periods(procedures: DataFrame, items: DataFrame, store=None) -> DataFrame:
     """Merge each stay's overlapping or touching ventilation procedures."""
     vent_items = items.where(F.coalesce(F.col("category").ilike("%respiratory%"), F.lit(False))).select("item_id")
     p = procedures.select("row_id", "icu_stay_id", "item_id", "start_time", "end_time").where(
         F.col("icu_stay_id").isNotNull() & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
         & (F.col("end_time") >= F.col("start_time")))
     p = distinct_rows(p.join(vent_items, "item_id", "left_semi"))
-    order = Window.partitionBy("icu_stay_id").orderBy("start_time", "end_time", "row_id")
-    running_end = F.max("end_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    p = p.withColumn("_new", (running_end.isNull() | (F.col("start_time") > running_end)).cast("int"))
-    p = p.withColumn("period_number", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    # Running end of the earlier intervals and the period count, on range
+    # partitions with carries, so one very long stay is not one task.
+    r = ranged_rows(p, "icu_stay_id", ["start_time", "end_time", "row_id"], store)
+    r = running_by_key(r, "icu_stay_id", "end_time", "max", "_running_end", inclusive=False)
+    r = r.withColumn("_new", (F.col("_running_end").isNull() | (F.col("start_time") > F.col("_running_end"))).cast(
+        "long"))
+    p = running_by_key(r, "icu_stay_id", "_new", "sum", "_period", inclusive=True).withColumn(
+        "period_number", F.col("_period").cast("int"))
     return p.groupBy("icu_stay_id", "period_number").agg(
         F.min("start_time").alias("period_start"), F.max("end_time").alias("period_end"),
         F.count(F.lit(1)).cast("int").alias("procedures")).withColumn(
