@@ -13,28 +13,31 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from carestar.functions.calendar import elapsed_hours, elapsed_minutes
 from carestar.functions.text import norm_text
 from carestar.operators.keys import first_per_key, latest_per_key
+from carestar.operators.ordered import ranged_rows, running_by_key
 from carestar.plans.dimensions import decode_gender
 
 CATEGORICAL = ["gender", "admission_type", "admission_location", "insurance", "ethnicity"]
 NUMERIC = ["age", "prior_admissions", "days_since_last_discharge", "admit_hour"]
 
 
-def admission_features(admissions: DataFrame, patients: DataFrame) -> DataFrame:
+def admission_features(admissions: DataFrame, patients: DataFrame, store=None) -> DataFrame:
     """One row per admission with features known at admit time: age, decoded
     gender, type, location, normalised insurance and ethnicity, and the
-    patient's earlier admissions (count and days since the last discharge)."""
+    patient's earlier admissions (count and days since the last discharge),
+    computed as balanced running aggregates rather than per-patient windows."""
     adm = first_per_key(admissions, ["hadm_id"], ["row_id"])
     pats = latest_per_key(patients.select("subject_id", "row_id", "gender", "dob"), ["subject_id"], ["row_id"])
     j = adm.join(pats.select("subject_id", F.col("gender").alias("_g"), "dob"), "subject_id", "inner")
-    order = Window.partitionBy("subject_id").orderBy("admit_time", "row_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    j = j.withColumn("_one", F.lit(1).cast("long"))
+    r = ranged_rows(j, "subject_id", ["admit_time", "row_id"], store)
+    r = running_by_key(r, "subject_id", "_one", "sum", "_prior", inclusive=False)
+    r = running_by_key(r, "subject_id", "disch_time", "max", "_last_disch", inclusive=False)
     age = elapsed_hours("dob", "admit_time") / F.lit(24 * 365.25)
-    return j.select(
+    return r.select(
         "hadm_id", "subject_id", "admit_time", "disch_time", "hospital_expire_flag",
         decode_gender("_g").alias("gender"),
         F.coalesce(norm_text("admission_type", None), F.lit("unknown")).alias("admission_type"),
@@ -42,8 +45,8 @@ def admission_features(admissions: DataFrame, patients: DataFrame) -> DataFrame:
         F.coalesce(norm_text("insurance", None), F.lit("unknown")).alias("insurance"),
         F.coalesce(norm_text("ethnicity", None), F.lit("unknown")).alias("ethnicity"),
         F.coalesce(F.least(age, F.lit(90.0)), F.lit(-1.0)).alias("age"),
-        F.count(F.lit(1)).over(earlier).cast("double").alias("prior_admissions"),
-        F.coalesce(elapsed_hours(F.max("disch_time").over(earlier), F.col("admit_time")) / F.lit(24.0),
+        F.coalesce(F.col("_prior"), F.lit(0)).cast("double").alias("prior_admissions"),
+        F.coalesce(elapsed_hours(F.col("_last_disch"), F.col("admit_time")) / F.lit(24.0),
                    F.lit(-1.0)).alias("days_since_last_discharge"),
         F.hour("admit_time").cast("double").alias("admit_hour"),
     )
