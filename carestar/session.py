@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder is invisible to other executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
@@ -60,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
     root = tempfile.mkdtemp(prefix="carestar-ckpt-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
