@@ -68,14 +68,26 @@ def _encoder_stages(extra_numeric: list[str] | None = None):
 
 
 def mortality_risk_model(admissions: DataFrame, patients: DataFrame) -> DataFrame:
-    """Probability of in-hospital death for each held-out admission."""
+    """Probability of in-hospital death for each held-out admission.
+
+    The encoders and the logistic regression are fitted with Spark ML; the
+    held-out rows are then scored from the fitted coefficients with built-in
+    array expressions (the sigmoid of the linear margin), which keeps scoring
+    inside the SQL engine and avoids shipping the fitted model, whose
+    training summary refers back to the session, to the executors.
+    """
     feats = admission_features(admissions, patients).where(F.col("hospital_expire_flag").isin(0, 1))
     feats = feats.withColumn("label", F.col("hospital_expire_flag").cast("double"))
     train, test = held_out(feats)
-    model = Pipeline(stages=_encoder_stages() + [
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]).fit(train)
-    scored = model.transform(test)
-    return scored.select("hadm_id", vector_to_array("probability")[1].alias("probability"))
+    encoders = Pipeline(stages=_encoder_stages()).fit(train)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(
+        encoders.transform(train))
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients.toArray()])
+    x = vector_to_array(F.col("features"))
+    margin = F.aggregate(F.zip_with(x, weights, lambda a, w: a * w), F.lit(float(model.intercept)),
+                         lambda acc, v: acc + v)
+    scored = encoders.transform(test)
+    return scored.select("hadm_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"))
 
 
 def roc_auc(scored: DataFrame, labels: DataFrame) -> float:
