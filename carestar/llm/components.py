@@ -14,6 +14,10 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.join(low, "u").select("u", "v", F.least("u", "low").alias("low"))
 
 
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links(a, b)`` that has a link; root is the lowest node it can reach.
 
@@ -23,15 +27,15 @@ def components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct().checkpoint()
-    before = None
-    while True:
+    before = _state(edges)
+    while before[0]:
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         up = _lowest(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         moved = _lowest(up)
         edges = (moved.select("v", "low").union(moved.select("u", "low")).toDF("u", "v")
                  .where("u > v").distinct().checkpoint())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        before, state = _state(edges), before
         if state == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionAll(
-                edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-        before = state
+            break
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionAll(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
