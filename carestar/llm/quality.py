@@ -23,11 +23,11 @@ TOKENS = r"[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_]+"
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _repeated(words: Column) -> Column:
-    """Words inside three-word windows that occur twice or more in the text.
+def _repeated(hashes: Column) -> Column:
+    """Words inside windows that occur twice or more in the text, from the hashes of all windows.
 
-    Windows are sorted by hash and place, so equal ones become neighbours; the places of the repeated ones, sorted
-    again, cover up to three words each.
+    Most texts repeat none, which the number of distinct hashes tells.  For the others, windows are sorted by hash and
+    place, so equal ones become neighbours; the places of the repeated ones, sorted again, cover up to three words each.
     """
     def covered(windows: Column) -> Column:
         same = F.filter(windows, lambda w, i: (F.get(windows, i - 1)["h"] == w["h"]) | (F.get(windows, i + 1)["h"] == w["h"]))
@@ -35,27 +35,37 @@ def _repeated(words: Column) -> Column:
             F.transform(at, lambda p, i: F.least(F.lit(WINDOW_WORDS), F.coalesce(F.get(at, i + 1) - p, F.lit(WINDOW_WORDS)))),
             F.lit(0), lambda total, n: total + n))[0]
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), lambda i: F.struct(
-        F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW_WORDS)]).alias("h"), i.alias("i")))
-    return F.when(F.size(words) > WINDOW_WORDS, F.transform(F.array(F.sort_array(windows)), covered)[0]).otherwise(F.lit(0))
+    placed = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(F.transform(F.array(F.sort_array(placed)), covered)[0])
 
 
-def base_measures(text: Column) -> list[Column]:
-    """Words, their characters, symbols, repeated lines and words in repeated windows of each whole text."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda s: F.length(F.translate(s, SPACE, "")) > 0)
-    measures = (F.size(words), F.length(F.translate(text, SPACE, "")), F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
-                F.transform(F.array(lines), lambda s: F.size(s) - F.size(F.array_distinct(s)))[0], F.transform(F.array(words), _repeated)[0])
-    return [m.cast("long").alias(name) for name, m in zip(BASE, measures)]
+def _counted(words: Column) -> Column:
+    """The number of words, and of those in repeated windows."""
+    windows = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW_WORDS)])),
+                      F.lit(1), F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
+    return F.struct(F.size(words).alias("n"), F.transform(F.array(windows), _repeated)[0].alias("repeated"))
+
+
+def measured(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with the base measures of each whole text: words, their characters, symbols, repeated lines and words."""
+    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    words = F.filter(F.split(whole, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    lines = F.filter(F.split(whole, "\n"), lambda s: F.length(F.translate(s, SPACE, "")) > 0)
+    counted = docs.withColumn("_words", F.transform(F.array(words), _counted)[0])
+    measures = (F.col("_words.n"), F.length(F.translate(whole, SPACE, "")), F.length(whole) - F.length(F.translate(whole, SYMBOLS, "")),
+                F.transform(F.array(lines), lambda s: F.size(s) - F.size(F.array_distinct(s)))[0], F.col("_words.repeated"))
+    return counted.withColumns({name: m.cast("long") for name, m in zip(BASE, measures)}).drop("_words")
 
 
 def grams(text: Column) -> Column:
-    """The bucket of every token and pair of neighbouring tokens."""
+    """A hash for every token and every pair of neighbouring tokens."""
     found = F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(TOKENS), F.lit(0))
-    bucket = lambda *c: F.pmod(F.xxhash64(*c), F.lit(BUCKETS)).cast("int")
-    return F.transform(F.array(found), lambda t: F.flatten(F.transform(t, lambda w, i: F.when(i == 0, F.array(bucket(w))).otherwise(
-        F.array(bucket(w), bucket(F.get(t, i - 1), w))))))[0]
+    pair = lambda h: F.transform(h, lambda x, i: x.bitwiseXOR(F.shiftrightunsigned(F.get(h, i - 1), 1)))
+    return F.transform(F.array(F.transform(found, lambda w: F.xxhash64(w))), lambda h: F.concat(h, pair(h)))[0]
+
+
+def _bucket() -> Column:
+    return F.pmod(F.col("gram"), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
 def fit(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", most: int = TRUSTED_DOCUMENTS) -> DataFrame:
@@ -67,7 +77,7 @@ def fit(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str =
     checkpoint_root(docs.sparkSession)
     chosen = trusted.select(F.col(doc_id).alias("key")).where("key is not null").distinct().orderBy(F.xxhash64("key"), "key").limit(most)
     marked = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "key", "left")
-    counts = marked.select("trusted", F.explode(grams(F.col("text"))).alias("bucket")).groupBy("bucket").agg(F.count("trusted").alias("t"), F.count("*").alias("r"))
+    counts = marked.select("trusted", F.explode(grams(F.col("text"))).alias("gram")).where("gram is not null").select("trusted", _bucket()).groupBy("bucket").agg(F.count("trusted").alias("t"), F.count("*").alias("r"))
     counts = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0, ["t", "r"]).checkpoint()
     all_t, all_r = counts.agg(F.sum("t"), F.sum("r")).first()
     return counts.select("bucket", F.log((F.col("t") + 1) / (all_t + BUCKETS) / ((F.col("r") + 1) / (all_r + BUCKETS))).alias("weight"))
@@ -80,8 +90,9 @@ def judge(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", text: str
     windows.  It is kept if it passes them and its likeness reaches ``threshold``.  Null and empty texts have no
     words, likeness 0 and fail.  Rows are judged one by one, so repeated or null ids don't matter.
     """
-    row = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), *base_measures(F.col(text)), F.col(text).alias("text"))
-    scored = (row.select("row", "doc_id", *BASE, F.explode_outer(grams(F.col("text"))).alias("bucket")).join(F.broadcast(weights), "bucket", "left")
+    rows = measured(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text")
+    scored = (rows.select("row", "doc_id", *BASE, F.explode_outer(grams(F.col("text"))).alias("gram")).select("row", "doc_id", *BASE, _bucket())
+              .join(F.broadcast(weights), "bucket", "left")
               .groupBy("row", "doc_id", *BASE).agg(F.coalesce(F.avg("weight"), F.lit(0.0)).alias("likeness")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return scored.drop("row").withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= threshold))
