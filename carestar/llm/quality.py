@@ -18,8 +18,8 @@ TRUSTED_DOCUMENTS = 20_000
 #: Least mean log-likelihood ratio of a document that is kept.
 THRESHOLD = -0.2
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW_WORDS = 50, 50, 3
-SPACE, SYMBOLS = " \t\n\u000b\f\r", "#*$%&|<>"
-TOKENS = r"[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_]+"
+SYMBOLS = r"[#*$%&|<>]"
+TOKENS = r"[^\s\p{Punct}]+|\p{Punct}+"
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -40,19 +40,19 @@ def _repeated(hashes: Column) -> Column:
 
 
 def _counted(words: Column) -> Column:
-    """The number of words, and of those in repeated windows."""
+    """The number of words, their characters, and the words in repeated windows."""
     windows = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW_WORDS)])),
                       F.lit(1), F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.struct(F.size(words).alias("n"), F.transform(F.array(windows), _repeated)[0].alias("repeated"))
+    return F.struct(F.size(words).alias("n"), F.length(F.array_join(words, "")).alias("chars"), F.transform(F.array(windows), _repeated)[0].alias("repeated"))
 
 
 def measured(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with the base measures of each whole text: words, their characters, symbols, repeated lines and words."""
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     words = F.filter(F.split(whole, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    lines = F.filter(F.split(whole, "\n"), lambda s: F.length(F.translate(s, SPACE, "")) > 0)
+    lines = F.filter(F.split(whole, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]"))
     counted = docs.withColumn("_words", F.transform(F.array(words), _counted)[0])
-    measures = (F.col("_words.n"), F.length(F.translate(whole, SPACE, "")), F.length(whole) - F.length(F.translate(whole, SYMBOLS, "")),
+    measures = (F.col("_words.n"), F.col("_words.chars"), F.length(whole) - F.length(F.regexp_replace(whole, SYMBOLS, "")),
                 F.transform(F.array(lines), lambda s: F.size(s) - F.size(F.array_distinct(s)))[0], F.col("_words.repeated"))
     return counted.withColumns({name: m.cast("long") for name, m in zip(BASE, measures)}).drop("_words")
 
