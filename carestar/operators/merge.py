@@ -84,6 +84,7 @@ def upsert(target: DataFrame, src: DataFrame, keys: list[str], compare: list[str
     labelled = changes(target, src, keys, compare)
     if store is not None:
         labelled = store.checkpoint(labelled, "changes")
+        reject_duplicate_keys(labelled, keys, "merge")
     updates = labelled.where("action = 'UPDATE'").drop("action")
     inserts = labelled.where("action = 'INSERT'").drop("action")
 

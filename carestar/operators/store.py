@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carestar.session import qualified
+
 CONTROL_COLUMNS = ["table_name", "last_processed_id", "last_run_status", "last_run_timestamp", "last_processed_date",
                    "last_modified_timestamp", "error_message"]
 CONTROL_DDL = (
@@ -73,10 +75,10 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, new: bool = False):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root).rstrip("/")
         self._tables: dict[str, list[str]] = {}
         self._max_keys: dict[str, int | None] = {}
-        self._batches: dict[str, int] = {}
+        self._batches: dict[tuple[str, str], int] = {}
         self._months: dict[str, list] = {}
         self._schemas: dict[str, str] = {}
         self._control: dict[str, dict] = {}
@@ -122,7 +124,7 @@ class Warehouse:
                 self._schemas[rec["table_name"]] = rec["schema"]
             self._max_keys[rec["table_name"]] = rec.get("max_key")
             if rec.get("batch_id") is not None:
-                self._batches[rec["table_name"]] = rec["batch_id"]
+                self._batches[rec["table_name"], rec.get("stream") or ""] = rec["batch_id"]
         elif rec["kind"] == "state":
             self._control[rec["table_name"]] = {c: rec.get(c) for c in CONTROL_COLUMNS}
         elif rec["kind"] == "audit":
@@ -158,6 +160,10 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return name in self._tables or name in ("etl_control", "etl_log")
 
+    def loaded(self, name: str) -> bool:
+        """Whether a load of the table has been committed, beyond the rows it is initialised with."""
+        return any(r["object_name"] == name and r["procedure_name"] == f"load_{name}" and r["status"] == "SUCCESS" for r in self._audit)
+
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
@@ -203,7 +209,7 @@ class Warehouse:
         return self._max_keys.get(name)
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite", sort_by: list[str] | None = None,
-              key_col: str | None = None, audit: dict | None = None, batch_id: int | None = None,
+              key_col: str | None = None, audit: dict | None = None, batch_id: int | None = None, stream: str = "",
               observe: dict | None = None, month_col: str | None = None, keep: list | None = None) -> int:
         """Write ``df`` as a new segment and commit it; returns rows written.
 
@@ -212,8 +218,8 @@ class Warehouse:
         ``sort_by`` sorts rows within files so Parquet statistics can skip
         files on later range filters.  ``audit`` (procedure, action, layer)
         adds an audit row for the written rows to the same commit.
-        ``batch_id`` records the stream batch the write belongs to, committed
-        atomically with the data (see :meth:`last_batch`).  ``observe`` maps
+        ``batch_id`` records the batch of ``stream`` that the write belongs to,
+        committed atomically with the data (see :meth:`last_batch`).  ``observe`` maps
         names to aggregate expressions computed during the write; their values
         are left in :attr:`last_metrics`.  ``month_col`` (a yyyyMMdd integer
         column) splits the segment into one folder per month, recorded
@@ -263,7 +269,7 @@ class Warehouse:
             max_key = int(max(candidates)) if candidates else 0
         records = [{"kind": "table", "table_name": name, "segments": segments, "months": months_all,
                     "schema": df.schema.json(), "max_key": max_key,
-                    "batch_id": batch_id if batch_id is not None else self._batches.get(name)}]
+                    "batch_id": batch_id, "stream": stream}]
         if audit is not None:
             records.append(self._audit_record(audit.get("procedure", f"load_{name}"), audit.get("action", "INSERT"),
                                               name, audit.get("rows", rows), audit.get("layer", "dw")))
@@ -288,11 +294,15 @@ class Warehouse:
             rows = carried.unionByName(rows.select(*carried.columns))
         return self.write(name, rows, mode="overwrite", month_col=day_col, keep=keep, **write_options)
 
-    def last_batch(self, name: str) -> int:
-        """The last stream batch committed into a table (-1 if none); a
-        replayed batch at or below it is skipped, which makes stream sinks
-        exactly-once."""
-        return self._batches.get(name, -1)
+    def last_batch(self, name: str, stream: str = "") -> int:
+        """The last batch that a stream committed into a table (-1 if none); a
+        replayed batch at or below it is not written again, which makes stream
+        sinks exactly-once.  Every stream counts its own batches."""
+        return self._batches.get((name, stream), -1)
+
+    def other_streams(self, name: str, stream: str) -> bool:
+        """Whether anything but ``stream`` has written to an existing table."""
+        return name in self._tables and any(n == name and s != stream for n, s in self._batches)
 
     def checkpoint(self, df: DataFrame, name: str = "work") -> DataFrame:
         """Materialise an intermediate result in the store and read it back,
@@ -348,8 +358,8 @@ class Warehouse:
         keep = {k: v for k, v in current.items()
                 if k not in ("table_name", "last_run_status", "error_message", "last_run_timestamp")}
         failure = {"procedure": procedure or f"load_{target}", "action": "FAILED", "obj": target, "rows": 0,
-                   "status": "FAILED", "message": error[:4000]}
-        self.set_state(target, status="FAILED", error=error[:4000], audit=[failure], **keep)
+                   "status": "FAILED", "message": error}
+        self.set_state(target, status="FAILED", error=error, audit=[failure], **keep)
 
     # -- audit log --------------------------------------------------------------------
     def audit(self, procedure: str, action: str, obj: str, rows: int, layer: str = "dw",

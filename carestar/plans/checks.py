@@ -26,7 +26,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _present(sources, names):
-    return [n for n in names if sources.has(n)]
+    """The tables to check: all of an extract folder, where a missing one is an error, or those that were given."""
+    return [n for n in names if sources.source_dir is not None or sources.has(n)]
 
 
 def primary_key_violations(sources, tables=CORE_TABLES) -> DataFrame:

@@ -89,7 +89,9 @@ def load_fact_lab_event(store, labs: DataFrame, dim_patient: DataFrame, dim_lab_
     fresh = fresh.dropDuplicates(["row_id"])
     rows = lab_event_rows(fresh, dim_patient, dim_lab_items, current_only=not as_written)
     keys = ["row_id", "labtest_sk"] if as_written else ["row_id"]
+    resolved = None
     if store.exists(target):
+        resolved = rows.count()  # before the rows that are already there are left out
         # Rows a stopped earlier run may have written lie at or after the mark's
         # day, so only those months are read.
         if as_written or mark is None:
@@ -105,11 +107,11 @@ def load_fact_lab_event(store, labs: DataFrame, dim_patient: DataFrame, dim_lab_
     written = store.write(target, keyed.select(*[c.split(" ")[0] for c in FACT_LAB_DDL.split(", ")]),
                           mode="append", sort_by=["date_sk"], key_col="lab_event_sk", month_col="date_sk")
     seen = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("chart_time").alias("t"), F.max("row_id").alias("i")).collect()[0]
-    matched = written
+    matched = written if resolved is None else resolved
     dropped = int(seen["n"]) - matched if not as_written else None
     audit = [{"procedure": f"load_{target}", "action": "INSERT", "obj": target, "rows": written}]
     if dropped is not None:
-        audit.append({"procedure": f"load_{target}", "action": "DROPPED", "obj": target, "rows": max(dropped, 0)})
+        audit.append({"procedure": f"load_{target}", "action": "DROPPED", "obj": target, "rows": dropped})
     if as_written:
         store.set_state(target, last_processed_id=max(int(seen["i"] or 0), int(mark)), audit=audit)
     else:

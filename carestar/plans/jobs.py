@@ -38,14 +38,14 @@ def staged(store: Warehouse, sources: SourceReader, *names: str) -> dict[str, Da
 
 def patient_dimension(store: Warehouse, sources: SourceReader) -> DataFrame:
     s = staged(store, sources, "patients", "admissions")
-    if not store.exists("dim_patient") or store.count("dim_patient") <= 1:
+    if not store.loaded("dim_patient"):
         dimensions.load_dim_patient(store, s["patients"], s["admissions"])
     return store.read("dim_patient")
 
 
 def lab_item_dimension(store: Warehouse, sources: SourceReader, as_of: str = FIRST_LOAD_AS_OF) -> DataFrame:
     s = staged(store, sources, "d_lab_items")
-    if not store.exists("dim_lab_items") or store.count("dim_lab_items") <= 1:
+    if not store.loaded("dim_lab_items"):
         dimensions.load_dim_lab_items(store, s["d_lab_items"], as_of)
     return store.read("dim_lab_items")
 
@@ -104,7 +104,7 @@ def fact_hospital_admissions_as_written_job(spark: SparkSession, source_dir: str
 def bridge_fact(store: Warehouse, sources: SourceReader) -> DataFrame:
     if not store.exists("bridge_diagnosis_group"):
         s = staged(store, sources, "diagnoses_icd", "d_icd_diagnoses")
-        if not store.exists("dim_diagnosis") or store.count("dim_diagnosis") <= 1:
+        if not store.loaded("dim_diagnosis"):
             dimensions.load_dim_diagnosis(store, s["d_icd_diagnoses"])
         operational.load_bridge_diagnosis(store, s["diagnoses_icd"], store.read("dim_diagnosis"))
     return store.read("bridge_diagnosis_group")

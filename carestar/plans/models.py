@@ -24,6 +24,10 @@ CATEGORICAL = ["gender", "admission_type", "admission_location", "insurance", "e
 NUMERIC = ["age", "prior_admissions", "days_since_last_discharge", "admit_hour"]
 
 
+# The source hides the birth dates of patients over 89 by moving them back by centuries; they count as this old.
+SHIFTED_AGE, VERY_OLD = 150, 91.0
+
+
 def admission_features(admissions: DataFrame, patients: DataFrame, store=None) -> DataFrame:
     """One row per admission with features known at admit time: age, decoded
     gender, type, location, normalised insurance and ethnicity, and the
@@ -32,10 +36,13 @@ def admission_features(admissions: DataFrame, patients: DataFrame, store=None) -
     adm = first_per_key(admissions, ["hadm_id"], ["row_id"])
     pats = latest_per_key(patients.select("subject_id", "row_id", "gender", "dob"), ["subject_id"], ["row_id"])
     j = adm.join(pats.select("subject_id", F.col("gender").alias("_g"), "dob"), "subject_id", "inner")
-    j = j.withColumn("_one", F.lit(1).cast("long"))
-    r = ranged_rows(j, "subject_id", ["admit_time", "row_id"], store)
-    r = running_by_key(r, "subject_id", "_one", "sum", "_prior", inclusive=False)
-    r = running_by_key(r, "subject_id", "disch_time", "max", "_last_disch", inclusive=False)
+    # Discharges are events of their own, so an admission sees only those that have happened by its time.
+    admitted = j.withColumns({"_at": F.col("admit_time"), "_admitted": F.lit(1).cast("long"), "_left": F.lit(None).cast("timestamp_ntz")})
+    left = j.where("disch_time > admit_time").select("subject_id", "row_id", F.col("disch_time").alias("_at"), F.lit(0).cast("long").alias("_admitted"),
+                                                     F.col("disch_time").alias("_left"))
+    r = ranged_rows(admitted.unionByName(left, allowMissingColumns=True), "subject_id", ["_at", "_admitted", "row_id"], store)
+    r = running_by_key(r, "subject_id", "_admitted", "sum", "_prior", inclusive=False)
+    r = running_by_key(r, "subject_id", "_left", "max", "_last_disch", inclusive=False).where("_admitted = 1")
     age = elapsed_hours("dob", "admit_time") / F.lit(24 * 365.25)
     return r.select(
         "hadm_id", "subject_id", "admit_time", "disch_time", "hospital_expire_flag",
@@ -44,7 +51,7 @@ def admission_features(admissions: DataFrame, patients: DataFrame, store=None) -
         F.coalesce(norm_text("admission_location", None), F.lit("unknown")).alias("admission_location"),
         F.coalesce(norm_text("insurance", None), F.lit("unknown")).alias("insurance"),
         F.coalesce(norm_text("ethnicity", None), F.lit("unknown")).alias("ethnicity"),
-        F.coalesce(F.least(age, F.lit(90.0)), F.lit(-1.0)).alias("age"),
+        F.coalesce(F.when(age > SHIFTED_AGE, F.lit(VERY_OLD)).otherwise(age), F.lit(-1.0)).alias("age"),
         F.coalesce(F.col("_prior"), F.lit(0)).cast("double").alias("prior_admissions"),
         F.coalesce(elapsed_hours(F.col("_last_disch"), F.col("admit_time")) / F.lit(24.0),
                    F.lit(-1.0)).alias("days_since_last_discharge"),

@@ -99,7 +99,10 @@ def load_fact_admissions(store, admissions: DataFrame, transfers: DataFrame, dim
             (F.col("row_id") > F.lit(tr_id)) | F.col("in_time").isNull()
             | (F.col("in_time") > ts_literal(tr_time) if tr_time is not None else F.lit(True))
         )
-        patients = new_adm.select("subject_id").unionByName(new_tr.select("subject_id"))
+        # Admissions that found no patient in an earlier run may find one now.
+        loaded = store.read(target).select(F.col("admission_id").alias("hadm_id"))
+        patients = new_adm.select("subject_id").unionByName(new_tr.select("subject_id")).unionByName(
+            admissions.join(loaded, "hadm_id", "left_anti").select("subject_id"))
         adm = affected_history(admissions, patients, ["subject_id"])
         tr = transfers.join(adm.select("hadm_id"), "hadm_id", "left_semi")
     rows = admission_rows(adm, tr, dim_patient, as_written, store=store)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from carestar.plans import clinical, dimensions, operational, staging
-from carestar.sources.schemas import SOURCES
+from carestar.sources.schemas import CORE_TABLES, SOURCES
 
 STAGING_ORDER = (
     "patients", "d_icd_diagnoses", "services", "d_items", "caregivers", "icu_stays", "d_lab_items",
@@ -44,7 +44,7 @@ def load_warehouse(store, sources, as_of: dt.datetime = dt.datetime(2014, 1, 1))
     written: list[str] = []
 
     for name in STAGING_ORDER:
-        if sources.has(name):
+        if name in CORE_TABLES or sources.has(name):  # a missing core table fails the load
             target = staging.stage_name(name)
             _run(store, "staging", f"stage_{name}", target,
                  lambda name=name: staging.stage_table(store, name, sources[name]))

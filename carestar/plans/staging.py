@@ -60,21 +60,17 @@ def stage_incremental(store, name: str, source: DataFrame, column: str | None =
     mark = state.get("last_processed_id") if is_id else state.get("last_modified_timestamp")
     if mark is None or (is_id and not store.exists(target)):
         mark = floor
-    mark_lit = F.lit(mark) if is_id else F.lit(str(mark)).cast("timestamp_ntz")
-
-    fresh = _prepare(name, distinct_rows(source.where(F.col(column) > mark_lit)))
-    if store.exists(target):
-        # Rows a crashed earlier run wrote but did not record: all lie above the mark.
-        written = store.read(target).where(F.col(column) > mark_lit).select("row_id")
-        fresh = fresh.join(written, "row_id", "left_anti")
-    rows = store.write(target, fresh, mode="append", sort_by=[column],
-                       audit={"procedure": f"stage_{name}", "layer": "staging"},
-                       observe={"top": F.max(column)})
-    top = store.last_metrics.get("top")
-    if state.get("last_run_status") == "FAILED":
-        # A failed run may have committed rows without moving the mark.
-        top = store.read(target).where(F.col(column) > mark_lit).agg(F.max(column).alias("m")).collect()[0]["m"]
-    new_mark = mark if top is None else (top if mark is None or isinstance(mark, str) or top > mark else mark)
+    after = lambda value: F.col(column) > (F.lit(value) if is_id else F.lit(str(value)).cast("timestamp_ntz"))
+
+    def newest():
+        """The mark, or the newest staged value past it: a run that was stopped before it stored its mark left some."""
+        top = store.read(target).where(after(mark)).agg(F.max(column)).first()[0] if store.exists(target) else None
+        return mark if top is None else top
+
+    mark = newest()
+    rows = store.write(target, _prepare(name, distinct_rows(source.where(after(mark)))), mode="append", sort_by=[column],
+                       audit={"procedure": f"stage_{name}", "layer": "staging"})
+    new_mark = newest()
     if is_id:
         store.set_state(target, last_processed_id=int(new_mark))
     else:

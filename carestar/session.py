@@ -42,6 +42,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that Spark and every other reader take it for the same place.
+
+    A path without one lies in the cluster's default file system, not on the machine that happens to run the code.
+    """
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    full = place.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -55,12 +66,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
-        return root.rstrip("/")
+        return qualified(spark, root)
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
     root = tempfile.mkdtemp(prefix="carestar-ckpt-")
     sc.setCheckpointDir(root)
-    return root
+    return qualified(spark, root)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from carestar.sources.schemas import SOURCES
@@ -36,20 +37,17 @@ class SourceReader:
             self.frames[name] = read_source(self.spark, self.source_dir, name)
         return self.frames[name]
 
-    def available(self) -> set[str]:
-        """Names of the source tables present in the folder (one listing)."""
-        if not hasattr(self, "_available"):
-            if self.source_dir is None:
-                self._available = set()
-            else:
-                listing = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                           .load(self.source_dir.rstrip("/")).select("path"))
-                names = {r["path"].rstrip("/").split("/")[-1] for r in listing.collect()}
-                self._available = {n[: -len(".parquet")] for n in names}
-        return self._available
-
     def has(self, name: str) -> bool:
-        return name in self.frames or name in self.available()
+        """Whether the table was given or lies in the folder, as one file or as a folder of part files."""
+        try:
+            self[name]
+        except KeyError:
+            return False
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
 
     def with_frames(self, **frames: DataFrame) -> "SourceReader":
         merged = dict(self.frames)

@@ -80,8 +80,7 @@ def test_alert_stream_matches_batch_counts(spark, data_dir):
 
 
 def test_csv_reading_rules(spark, tmp_path_factory):
-    folder = scratch_path(spark, "test-csv")
-    os.makedirs(folder, exist_ok=True)
+    folder = str(tmp_path_factory.mktemp("csv"))
     # Made-up rows for the test: a quoted comma, doubled quotes, a code ending in CR, an embedded
     # line break and an empty field.
     text = ('row_id,icd9_code,short_title,long_title\r\n'
