@@ -4,8 +4,6 @@ DataFrame; the store writes it as a new version."""
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
@@ -32,11 +30,15 @@ def comparable(col: Column, data_type) -> Column:
     return col
 
 
-def differs(left: DataFrame, right: DataFrame, cols: list[str], lp: str, rp: str) -> Column:
-    """True when any compared column differs between prefixed copies."""
+def differs(left: DataFrame, right: DataFrame, cols: list[str], lp: str, rp: str, nulls_differ: bool = False) -> Column:
+    """True when any compared column differs between prefixed copies.  With
+    ``nulls_differ`` NULL differs from every value, not only from those
+    unlike its sentinel."""
     cond = F.lit(False)
     for c in cols:
         dtype = right.schema[c].dataType
+        if nulls_differ:
+            cond = cond | (F.col(f"{lp}{c}").isNull() != F.col(f"{rp}{c}").isNull())
         cond = cond | (comparable(F.col(f"{lp}{c}"), dtype) != comparable(F.col(f"{rp}{c}"), dtype))
     return cond
 
@@ -53,7 +55,7 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
 
 
 def changes(target: DataFrame, src: DataFrame, keys: list[str], compare: list[str],
-            match_keys: Callable[[str], Column] | None = None) -> DataFrame:
+            nulls_differ: bool = False) -> DataFrame:
     """Source rows a type 1 merge would touch, with ``action`` INSERT or UPDATE.
 
     Unchanged rows are omitted.  ``compare`` columns use the sentinel rules of
@@ -64,7 +66,7 @@ def changes(target: DataFrame, src: DataFrame, keys: list[str], compare: list[st
     cond = [F.col(f"_s_{k}") == F.col(f"_t_{k}") for k in keys]
     joined = s.join(t, cond, "left")
     matched = F.col(f"_t_{keys[0]}").isNotNull()
-    action = F.when(~matched, "INSERT").when(differs(t, src, compare, "_t_", "_s_"), "UPDATE")
+    action = F.when(~matched, "INSERT").when(differs(t, src, compare, "_t_", "_s_", nulls_differ), "UPDATE")
     return joined.withColumn("action", action).where(F.col("action").isNotNull()).select(
         *[F.col(f"_s_{c}").alias(c) for c in src.columns], "action"
     )
@@ -72,7 +74,7 @@ def changes(target: DataFrame, src: DataFrame, keys: list[str], compare: list[st
 
 def upsert(target: DataFrame, src: DataFrame, keys: list[str], compare: list[str], update: list[str] | None = None,
            key_col: str | None = None, order_by: list[str] | None = None, store=None,
-           key_type: str = "int", key_start: int | None = None) -> tuple[DataFrame, DataFrame]:
+           key_type: str = "int", key_start: int | None = None, nulls_differ: bool = False) -> tuple[DataFrame, DataFrame]:
     """Type 1 merge.  Returns ``(new_table, changes)``.
 
     A matched row is updated only if a compared column differs; then the
@@ -81,7 +83,7 @@ def upsert(target: DataFrame, src: DataFrame, keys: list[str], compare: list[str
     the current maximum in ``order_by`` order.  Nothing is deleted.
     """
     update = list(update if update is not None else compare)
-    labelled = changes(target, src, keys, compare)
+    labelled = changes(target, src, keys, compare, nulls_differ)
     if store is not None:
         labelled = store.checkpoint(labelled, "changes")
         reject_duplicate_keys(labelled, keys, "merge")

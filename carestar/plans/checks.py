@@ -96,6 +96,44 @@ def quarantine_lab_results(store, labs: DataFrame, lab_items: DataFrame, patient
     return {"loadable": clean, "quarantined": bad}
 
 
+#: What each fact and bridge column of the warehouse refers to: (table, column, dimension, its key).
+WAREHOUSE_REFERENCES = (
+    ("fact_lab_event", "date_sk", "dim_date", "date_sk"),
+    ("fact_lab_event", "patient_sk", "dim_patient", "patient_sk"),
+    ("fact_lab_event", "labtest_sk", "dim_lab_items", "labtest_key"),
+    ("fact_daily_icu_status", "date_sk", "dim_date", "date_sk"),
+    ("fact_daily_icu_status", "patient_sk", "dim_patient", "patient_sk"),
+    ("fact_icu_clinical_journey", "patient_sk", "dim_patient", "patient_sk"),
+    ("fact_icu_clinical_journey", "admit_date_sk", "dim_date", "date_sk"),
+    ("fact_hospital_admissions", "patient_sk", "dim_patient", "patient_sk"),
+    ("fact_hospital_admissions", "admit_date_sk", "dim_date", "date_sk"),
+    ("fact_hospital_admissions", "disch_date_sk", "dim_date", "date_sk"),
+    ("bridge_diagnosis_group", "diagnosis_sk", "dim_diagnosis", "diagnosis_sk"),
+)
+BRIDGE_KEY = ("diagnosis_group_sk", "diagnosis_sk")
+
+
+def warehouse_violations(store) -> DataFrame:
+    """(table_name, column_name, checked_rows, violating_rows) for every constraint of a loaded warehouse.
+
+    A reference is violated by a NULL or a value without a dimension row, the bridge's key by a NULL part or a
+    repeated pair.  Facts are counted per value before they meet a dimension, so a frequent value costs one row.
+    """
+    def counted(values: DataFrame, bad, table: str, columns: str) -> DataFrame:
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("long")
+        return values.agg(total(F.col("n")).alias("checked_rows"), total(F.when(bad, F.col("n"))).alias("violating_rows")).select(
+            F.lit(table).alias("table_name"), F.lit(columns).alias("column_name"), "checked_rows", "violating_rows")
+
+    frames = []
+    for table, column, dim, key in WAREHOUSE_REFERENCES:
+        values = store.read(table).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        known = store.read(dim).select(F.col(key).alias("value")).distinct().withColumn("known", F.lit(True))
+        frames.append(counted(values.join(known, "value", "left"), F.col("known").isNull(), table, column))
+    pairs = store.read("bridge_diagnosis_group").groupBy(*BRIDGE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    incomplete = F.col(BRIDGE_KEY[0]).isNull() | F.col(BRIDGE_KEY[1]).isNull()
+    return _union([*frames, counted(pairs, incomplete | (F.col("n") > 1), "bridge_diagnosis_group", ", ".join(BRIDGE_KEY))])
+
+
 # Reference SQL (DuckDB) over the source tables, generated from the declared
 # contracts like the checks themselves.
 def _union_sql(parts: list[str]) -> str:

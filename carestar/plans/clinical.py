@@ -71,7 +71,7 @@ def lab_event_rows(labs: DataFrame, dim_patient: DataFrame, dim_lab_items: DataF
 
 def load_fact_lab_event(store, labs: DataFrame, dim_patient: DataFrame, dim_lab_items: DataFrame,
                         as_written: bool = False, target: str = "fact_lab_event") -> dict:
-    """Append laboratory results past the watermark; returns counts.
+    """Append staged laboratory results, which are distinct, past the watermark; returns counts.
 
     The default watermark is chart time, the column staging uses, and it
     moves to the largest staged chart time including rows the key lookups
@@ -86,7 +86,6 @@ def load_fact_lab_event(store, labs: DataFrame, dim_patient: DataFrame, dim_lab_
     else:
         mark = state.get("last_modified_timestamp")
         fresh = labs.where(F.col("chart_time") > ts_literal(mark)) if mark is not None else labs
-    fresh = fresh.dropDuplicates(["row_id"])
     rows = lab_event_rows(fresh, dim_patient, dim_lab_items, current_only=not as_written)
     keys = ["row_id", "labtest_sk"] if as_written else ["row_id"]
     resolved = None
@@ -321,8 +320,8 @@ def load_fact_icu_journey(store, stays: DataFrame, admissions: DataFrame, proced
     events changed get every milestone, duration and flag updated in place,
     NULLs included, never the patient, admit date or admit time.  Comparing
     results rather than trusting an arrival order of row ids makes late or
-    re-stamped events count.  The arrival marks (largest row ids seen) are
-    stored after the write for monitoring.  Returns rows inserted or updated.
+    re-stamped events count.  The latest event time and the largest row id of
+    either feed are stored after the write.  Returns rows inserted or updated.
 
     ``as_written=True`` reproduces the legacy selection: after the first run,
     only stays whose in or out time is at or after the previous run's clock
@@ -353,10 +352,15 @@ def load_fact_icu_journey(store, stays: DataFrame, admissions: DataFrame, proced
     inserted = touched.join(current.select("icu_stay_id"), "icu_stay_id", "left_anti")
     store.write(target, updated.unionByName(inserted.select(*current.columns)))
     written = touched.count()
-    marks = procedures.agg(F.max("row_id").alias("m")).collect()[0]["m"], intake.agg(F.max("row_id").alias("m")).collect()[0]["m"]
+
+    def marks(events: DataFrame, state: dict) -> dict:
+        top = events.agg(F.max("row_id").alias("i"), F.max("start_time").alias("t")).first()
+        times = [t for t in (top["t"], state.get("last_modified_timestamp")) if t is not None]
+        return {"last_processed_id": max(int(top["i"] or 0), int(state.get("last_processed_id") or 0)),
+                "last_modified_timestamp": max(times, default=None)}
+
     store.set_states(
-        {f"{target}.procedures": {"last_processed_id": max(int(marks[0] or 0), int(p_state.get("last_processed_id") or 0))},
-         f"{target}.intake": {"last_processed_id": max(int(marks[1] or 0), int(i_state.get("last_processed_id") or 0))},
+        {f"{target}.procedures": marks(procedures, p_state), f"{target}.intake": marks(intake, i_state),
          target: {"last_modified_timestamp": run_time} if as_written else {}},
         audit=[{"procedure": f"load_{target}", "action": "MERGE", "obj": target, "rows": written}])
     return written

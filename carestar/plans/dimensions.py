@@ -110,20 +110,18 @@ def _fail_on_conflicts(df: DataFrame, key: str, attrs: list[str], what: str) ->
 
 # -- diagnosis (type 1) ------------------------------------------------------
 def load_dim_diagnosis(store, staged_codes: DataFrame) -> int:
-    """Type 1 load keyed by ICD-9 code.  A changed title overwrites the old
-    one in place; case, trailing-space and NULL-versus-'' differences are not
-    changes; new codes get keys above the current maximum in code order."""
+    """Type 1 load keyed by ICD-9 code, as written.  A changed title overwrites
+    the old one in place; case, trailing-space and NULL-versus-'' differences
+    of titles are not changes; new codes get keys above the current maximum in
+    code order."""
     src = staged_codes.select("icd9_code", "short_title", "long_title").where(F.col("icd9_code").isNotNull()).distinct()
     _fail_on_conflicts(src, "icd9_code", ["short_title", "long_title"], "dim_diagnosis")
     target = store.read("dim_diagnosis") if store.exists("dim_diagnosis") else unknown_only(store.spark, "dim_diagnosis")
-    # Codes match ignoring case and trailing spaces: join on the normalised code.
-    t = target.withColumn("_code", norm_text("icd9_code", None))
-    s = src.withColumn("_code", norm_text("icd9_code", None))
     merged, labelled = upsert(
-        t, s, keys=["_code"], compare=["short_title", "long_title"], update=["short_title", "long_title"],
+        target, src, keys=["icd9_code"], compare=["short_title", "long_title"], update=["short_title", "long_title"],
         key_col="diagnosis_sk", order_by=["icd9_code"], store=store, key_start=store.key_start("dim_diagnosis", "diagnosis_sk"),
     )
-    return store.write("dim_diagnosis", merged.drop("_code"), key_col="diagnosis_sk",
+    return store.write("dim_diagnosis", merged, key_col="diagnosis_sk",
                        audit={"procedure": "load_dim_diagnosis", "action": "MERGE", "rows": labelled.count()})
 
 

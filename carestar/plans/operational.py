@@ -211,17 +211,27 @@ BED_COMPARED = ["callout_status", "callout_outcome", "admin_acknowledge_delay_mi
 
 def load_fact_bed_coordination(store, callouts: DataFrame, dim_patient: DataFrame, dim_facility: DataFrame,
                                target: str = "fact_icu_bed_coordination") -> int:
-    """Upsert callouts past the stored create-time watermark on the callout id."""
+    """Upsert callouts on the callout id.
+
+    Callouts created past the stored watermark are inserted.  Those already in
+    the fact are compared whenever they were created, because status, outcome
+    and delays change later; other callouts stay out.  Of several rows of one
+    callout the one updated last counts.
+    """
     state = store.get_state(target) or {}
     mark = state.get("last_modified_timestamp")
-    fresh = callouts.where(F.col("create_time") > ts_literal(mark)) if mark is not None else callouts
-    rows = bed_coordination_rows(fresh, dim_patient, dim_facility)
     current = store.read_or(target, FACT_BED_DDL)
-    merged, labelled = upsert(current, rows, ["callout_sk"], BED_COMPARED, BED_COMPARED + ["patient_sk"], store=store)
+    latest = latest_per_key(callouts, ["row_id"], ["update_time", "outcome_time", "acknowledge_time", "callout_status"])
+    if mark is not None:
+        known = current.select(F.col("callout_sk").alias("row_id"), F.lit(True).alias("_known"))
+        latest = latest.join(known, "row_id", "left").where(F.col("_known") | (F.col("create_time") > ts_literal(mark))).drop("_known")
+    rows = bed_coordination_rows(latest, dim_patient, dim_facility)
+    merged, labelled = upsert(current, rows, ["callout_sk"], BED_COMPARED, BED_COMPARED + ["patient_sk"], store=store,
+                              nulls_differ=True)
     store.write(target, merged)
     written = labelled.count()
     top = callouts.agg(F.max("create_time").alias("m")).collect()[0]["m"]
-    store.set_state(target, last_modified_timestamp=top or mark,
+    store.set_state(target, last_modified_timestamp=max(filter(None, (top, mark)), default=None),
                     audit=[{"procedure": f"load_{target}", "action": "MERGE", "obj": target, "rows": written}])
     return written
 

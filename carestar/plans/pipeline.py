@@ -108,6 +108,17 @@ def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_warehouse(store, SourceReader(spark, source_dir))
 
 
+def check_warehouse_constraints_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a warehouse, then count the rows that break its references and keys."""
+    from carestar.plans.checks import warehouse_violations
+    from carestar.plans.jobs import new_warehouse
+    from carestar.sources.reader import SourceReader
+
+    store = new_warehouse(spark, "warehouse-checks")
+    load_warehouse(store, SourceReader(spark, source_dir))
+    return warehouse_violations(store)
+
+
 __all__ = ["LoadFailed", "load_warehouse", "load_warehouse_job", "table_counts", "SOURCES"]
 
 

@@ -1,10 +1,12 @@
 """Loads that stop half-way, run again, or read tables stored as folders of part files."""
 
+from decimal import Decimal
+
 import pytest
 
 from carestar import streaming
 from carestar.operators import Warehouse
-from carestar.plans import checks, models, staging
+from carestar.plans import checks, dimensions, models, operational, staging
 from carestar.session import qualified, scratch_path
 from carestar.sources import SourceReader
 from helpers import frame, ts
@@ -76,3 +78,41 @@ def test_model_features_know_no_later_discharge(spark):
 def test_paths_without_a_scheme_get_the_default_file_system(spark, tmp_path):
     assert qualified(spark, str(tmp_path)) == f"file://{tmp_path}"
     assert Warehouse(spark, str(tmp_path / "wh"), new=True).root.startswith("file:///")
+
+
+def test_callouts_changed_after_their_first_load_are_updated_in_place(spark):
+    store = Warehouse(spark, scratch_path(spark, "test-callouts"), new=True)
+    patients, wards = (dimensions.unknown_only(spark, d) for d in ("dim_patient", "dim_facility"))
+
+    def callout(row_id, created, status, outcome=None):
+        return {"row_id": row_id, "subject_id": 1, "create_time": ts(created), "callout_status": status, "outcome_time": outcome and ts(outcome)}
+
+    first = [callout(1, "2010-01-01 00:00", "Active"), callout(2, "2010-01-05 00:00", "Inactive", "2010-01-05 01:00")]
+    later = [callout(1, "2010-01-01 00:00", "Inactive", "2010-01-01 02:30"), callout(2, "2010-01-05 00:00", "INACTIVE", "2010-01-05 01:00"),
+             callout(3, "2010-01-04 00:00", "Active"), callout(4, "2010-01-06 00:00", "Active")]
+    assert operational.load_fact_bed_coordination(store, frame(spark, "callout", first), patients, wards) == 2
+    assert operational.load_fact_bed_coordination(store, frame(spark, "callout", later), patients, wards) == 2
+    got = {r.callout_sk: (r.callout_status, r.bed_placement_delay_hours) for r in store.read("fact_icu_bed_coordination").collect()}
+    assert got == {1: ("Inactive", Decimal("2.50")), 2: ("Inactive", Decimal("1.00")), 4: ("Active", None)}
+
+
+def test_codes_that_differ_in_case_stay_apart_on_a_second_load(spark):
+    store = Warehouse(spark, scratch_path(spark, "test-codes"), new=True)
+    codes = frame(spark, "d_icd_diagnoses", [{"row_id": i, "icd9_code": c, "short_title": "a", "long_title": "b"} for i, c in enumerate(("v10", "V10"))])
+    for _ in range(2):
+        dimensions.load_dim_diagnosis(store, codes)
+    assert sorted((r.diagnosis_sk, r.icd9_code) for r in store.read("dim_diagnosis").collect()) == [(-1, "Unk"), (1, "V10"), (2, "v10")]
+
+
+def test_warehouse_constraints_count_missing_references_and_repeated_keys(spark):
+    store = Warehouse(spark, scratch_path(spark, "test-constraints"), new=True)
+    for dim in {d for _, _, d, _ in checks.WAREHOUSE_REFERENCES}:
+        store.write(dim, spark.createDataFrame([(-1,), (1,)], f"{next(k for _, _, d, k in checks.WAREHOUSE_REFERENCES if d == dim)} int"))
+    for table in {t for t, _, _, _ in checks.WAREHOUSE_REFERENCES} - {"bridge_diagnosis_group"}:
+        columns = [c for t, c, _, _ in checks.WAREHOUSE_REFERENCES if t == table]
+        store.write(table, spark.createDataFrame([[v] * len(columns) for v in (1, 1, -1, 7, None)], ", ".join(f"{c} int" for c in columns)))
+    store.write("bridge_diagnosis_group", spark.createDataFrame([(5, 1), (5, 1), (5, -1), (None, 1)], "diagnosis_group_sk bigint, diagnosis_sk int"))
+    got = {(r.table_name, r.column_name): (r.checked_rows, r.violating_rows) for r in checks.warehouse_violations(store).collect()}
+    assert got.pop(("bridge_diagnosis_group", "diagnosis_group_sk, diagnosis_sk")) == (4, 3)
+    assert got.pop(("bridge_diagnosis_group", "diagnosis_sk")) == (4, 0)
+    assert len(got) == 10 and set(got.values()) == {(5, 2)}
