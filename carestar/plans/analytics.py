@@ -9,14 +9,17 @@ extract rows are collapsed by row id first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.calendar import elapsed_hours, elapsed_minutes
 from carestar.functions.text import clean_trailing_cr, norm_text
 from carestar.operators.keys import distinct_rows, first_per_key, latest_per_key
+from carestar.operators.merge import START_OF_TIME
 from carestar.operators.ordered import ranged_rows, running_by_key
-from carestar.plans.dimensions import CALENDAR_END, CALENDAR_START
+from carestar.plans.dimensions import CALENDAR_END, CALENDAR_START, UNKNOWN_MEMBERS
 
 
 def latest_admission_per_patient(admissions: DataFrame) -> DataFrame:
@@ -289,6 +292,47 @@ def top_diagnosis_codes(diagnoses: DataFrame, min_share: float = 0.01) -> DataFr
     return counts.where(F.col("approx_rows") >= F.lit(min_share * n)).select("icd9_code", "approx_rows")
 
 
+def hospital_service_days(services: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Patient days and admissions of each hospital service per calendar month.
+
+    A service cares for an admission from its transfer time to the next change or the discharge, whichever is first.
+    Spells that cross months are split at midnight on the first.  An admission changes its service a few times at
+    most, so the window over one stays small.
+    """
+    stays = latest_per_key(admissions.select("hadm_id", "row_id", "disch_time"), ["hadm_id"], ["row_id"]).select("hadm_id", "disch_time")
+    following = F.lead("transfer_time").over(Window.partitionBy("hadm_id").orderBy("transfer_time", "row_id"))
+    spells = (services.where(F.col("transfer_time").isNotNull()).withColumn("next", following).join(stays, "hadm_id")
+              .withColumn("until", F.least("next", "disch_time")).where(F.col("disch_time").isNotNull() & (F.col("until") > F.col("transfer_time"))))
+    months = F.sequence(F.trunc("transfer_time", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
+    split = spells.select("hadm_id", "curr_service", "transfer_time", "until", F.explode(months).alias("first"))
+    days = elapsed_hours(F.greatest("transfer_time", F.col("first").cast("timestamp_ntz")),
+                         F.least("until", F.add_months("first", 1).cast("timestamp_ntz"))) / 24
+    name = F.upper(F.trim("curr_service"))
+    return (split.select(F.when(name != "", name).otherwise("UNKNOWN").alias("service"), F.year("first").alias("year"), F.month("first").alias("month"),
+                         "hadm_id", days.alias("days")).where("days > 0")
+            .groupBy("service", "year", "month").agg(F.sum("days").alias("patient_days"), F.count_distinct("hadm_id").alias("admissions")))
+
+
+#: Tables of charted ICU events, each with the column that says when an event happened.
+CHARTED_EVENTS = {"input_events_mv": "start_time", "input_events_cv": "chart_time", "output_events": "chart_time", "procedure_events_mv": "start_time"}
+
+
+def caregiver_as_of(sources, dim_caregiver: DataFrame) -> DataFrame:
+    """Each charted event with the caregiver version valid at its time, or the unknown caregiver.
+
+    Versions of a caregiver don't overlap, so an event meets one at most.
+    """
+    events = reduce(DataFrame.unionByName, [distinct_rows(sources[t].select("row_id", "cg_id", F.col(time).alias("time"))).withColumn("table_name", F.lit(t))
+                                            for t, time in CHARTED_EVENTS.items()])
+    versions = dim_caregiver.where("caregiver_id != -1")
+    valid = (F.col("cg_id") == F.col("caregiver_id")) & (F.col("time") >= F.col("validfrom")) & (F.col("time") < F.col("validto"))
+    known = F.col("caregiver_sk").isNotNull()
+    return events.join(versions, valid, "left").select(
+        "table_name", "row_id", "cg_id", F.coalesce("validfrom", F.lit(START_OF_TIME).cast("timestamp_ntz")).alias("valid_from"),
+        F.when(known, F.col("label")).otherwise(UNKNOWN_MEMBERS["dim_caregiver"]["label"]).alias("label"),
+        F.when(known, F.col("description")).otherwise(UNKNOWN_MEMBERS["dim_caregiver"]["description"]).alias("description"))
+
+
 
 # Reference SQL (DuckDB) over the source tables.
 LATEST_ADMISSION_PER_PATIENT_SQL = """
@@ -434,3 +478,31 @@ FROM l JOIN s ON l.admission_id = s.hadm_id
 WHERE l.chart_time >= s.in_time AND l.chart_time <= s.in_time + INTERVAL 24 HOURS
 GROUP BY s.icu_stay_id, l.item_id
 """
+
+HOSPITAL_SERVICE_DAYS_SQL = """
+WITH adm AS (SELECT hadm_id, disch_time FROM admissions QUALIFY row_number() OVER (PARTITION BY hadm_id ORDER BY row_id DESC) = 1),
+spells AS (SELECT s.*, lead(transfer_time) OVER (PARTITION BY hadm_id ORDER BY transfer_time, row_id) AS following FROM services s),
+ends AS (SELECT hadm_id, transfer_time AS a, least(following, disch_time) AS b,
+                coalesce(nullif(upper(trim(curr_service)), ''), 'UNKNOWN') AS service
+         FROM spells JOIN adm USING (hadm_id) WHERE disch_time IS NOT NULL),
+months AS (SELECT *, unnest(generate_series(date_trunc('month', a), b, INTERVAL 1 MONTH)) AS m FROM ends WHERE b > a),
+parts AS (SELECT service, year(m) AS year, month(m) AS month, hadm_id,
+                 (epoch_us(least(b, m + INTERVAL 1 MONTH)) - epoch_us(greatest(a, m))) / 86400000000.0 AS days FROM months)
+SELECT service, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, sum(days) AS patient_days, count(DISTINCT hadm_id) AS admissions
+FROM parts WHERE days > 0 GROUP BY ALL
+"""
+
+CAREGIVER_AS_OF_SQL = """
+WITH lists AS (SELECT *, lower(rtrim(coalesce(label, ''))) || chr(0) || lower(rtrim(coalesce(description, ''))) AS said FROM caregivers
+               QUALIFY row_number() OVER (PARTITION BY cg_id, extract_time ORDER BY row_id DESC) = 1),
+marked AS (SELECT *, lag(said) OVER (PARTITION BY cg_id ORDER BY extract_time) AS before FROM lists),
+versions AS (SELECT cg_id, label, description, extract_time FROM marked WHERE said IS DISTINCT FROM before),
+events AS (SELECT DISTINCT 'input_events_mv' AS table_name, row_id, cg_id, start_time AS t FROM input_events_mv
+           UNION ALL SELECT DISTINCT 'input_events_cv', row_id, cg_id, chart_time FROM input_events_cv
+           UNION ALL SELECT DISTINCT 'output_events', row_id, cg_id, chart_time FROM output_events
+           UNION ALL SELECT DISTINCT 'procedure_events_mv', row_id, cg_id, start_time FROM procedure_events_mv)
+SELECT table_name, row_id, e.cg_id, coalesce(extract_time, TIMESTAMP '1900-01-01') AS valid_from,
+       CASE WHEN extract_time IS NULL THEN 'Unknown' ELSE label END AS label,
+       CASE WHEN extract_time IS NULL THEN 'Unknown Caregiver' ELSE description END AS description
+FROM events e ASOF LEFT JOIN versions v ON e.cg_id = v.cg_id AND e.t >= v.extract_time
+"""

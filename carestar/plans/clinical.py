@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from carestar.functions.calendar import boundary_diff, date_key, day_of, ts_literal
 from carestar.functions.text import contains_ci
 from carestar.operators.incremental import reload_window
-from carestar.operators.keys import assign_keys, latest_per_key, lookup_key
+from carestar.operators.keys import assign_keys, distinct_rows, latest_per_key, lookup_key
 from carestar.operators.merge import update_from
 from carestar.plans.dimensions import CALENDAR_END, CALENDAR_START
+from carestar.plans.staging import TIME_FLOOR
 
 FACT_LAB_DDL = (
     "lab_event_sk bigint, row_id bigint, date_sk int, patient_sk int, labtest_sk int, admission_id bigint, "
@@ -118,12 +119,39 @@ def load_fact_lab_event(store, labs: DataFrame, dim_patient: DataFrame, dim_lab_
     return {"written": written, "dropped": dropped}
 
 
+def backfill_lab_events(store, labs: DataFrame, dim_patient: DataFrame, dim_lab_items: DataFrame,
+                        staging_table: str = "stage_lab_events", target: str = "fact_lab_event") -> DataFrame:
+    """Load the results that incremental staging passed over because they arrived late.
+
+    Returns ``row_id, patient_id, item_id, chart_time, in_fact`` for each result that a first staging run over
+    ``labs`` would take and the staging table lacks; ``in_fact`` tells whether its keys resolve.  Watermarks stay as
+    they are.  The fact is written first and the staging table last, so a stopped run is repeated without
+    duplicates, and a second run finds nothing.
+    """
+    late = labs.where(F.col("chart_time") > ts_literal(TIME_FLOOR)).join(store.read(staging_table).select("row_id"), "row_id", "left_anti")
+    late = store.checkpoint(distinct_rows(late), "late")
+    rows = store.checkpoint(lab_event_rows(late, dim_patient, dim_lab_items), "late_rows")
+    missing = rows.join(store.read(target).select("row_id"), "row_id", "left_anti")
+    keyed = assign_keys(missing, ["row_id"], "lab_event_sk", store.key_start(target, "lab_event_sk"), key_type="bigint", store=store)
+    store.write(target, keyed.select(*[c.split(" ")[0] for c in FACT_LAB_DDL.split(", ")]), mode="append", sort_by=["date_sk"],
+                key_col="lab_event_sk", month_col="date_sk", audit={"procedure": "backfill_lab_events", "action": "INSERT"})
+    store.write(staging_table, late.select(*store.read(staging_table).columns), mode="append", sort_by=["chart_time"],
+                audit={"procedure": "backfill_lab_events", "layer": "staging"})
+    return late.join(rows.select("row_id", F.lit(True).alias("found")), "row_id", "left").select(
+        "row_id", "patient_id", "item_id", "chart_time", F.coalesce("found", F.lit(False)).alias("in_fact"))
+
+
 # -- daily fluid balance ---------------------------------------------------------------
-def _feeds(intake: DataFrame, outputs: DataFrame, items: DataFrame, lo: dt.date, hi: dt.date):
+def _feeds(intake: DataFrame, outputs: DataFrame, items: DataFrame, lo: dt.date, hi: dt.date,
+           older_intake: DataFrame | None = None):
     cat = items.select("item_id", "category")
     inp = intake.where(in_days("start_time", lo, hi)).select(
         "subject_id", "icu_stay_id", day_of("start_time").alias("day"), "item_id",
         F.coalesce("total_amount", F.lit(0.0)).alias("amount"))
+    if older_intake is not None:
+        inp = inp.unionByName(older_intake.where(in_days("chart_time", lo, hi)).select(
+            "subject_id", "icu_stay_id", day_of("chart_time").alias("day"), "item_id",
+            F.coalesce("amount", F.lit(0.0)).alias("amount")))
     out = outputs.where(in_days("chart_time", lo, hi)).select(
         "subject_id", "icu_stay_id", day_of("chart_time").alias("day"), "item_id",
         F.coalesce("value", F.lit(0.0)).alias("amount"))
@@ -135,18 +163,20 @@ def _measure(flag_col, amount_col):
 
 
 def daily_fluid_rows(intake: DataFrame, outputs: DataFrame, items: DataFrame, stays: DataFrame,
-                     dim_patient: DataFrame, lo: dt.date, hi: dt.date, as_written: bool = False) -> DataFrame:
+                     dim_patient: DataFrame, lo: dt.date, hi: dt.date, as_written: bool = False,
+                     older_intake: DataFrame | None = None) -> DataFrame:
     """Fluid balance per (patient, stay, day) for days in ``[lo, hi]``.
 
     Intake rows add ``total_amount`` on the day of ``start_time`` and feed
     the fluid (category contains 'intake') and blood ('blood') measures;
     output rows add ``value`` on the day of ``chart_time`` and feed urine and
-    drain.  A day with rows that match no measure gives zeros.  The default
+    drain.  ``older_intake``, charted in the older system, adds ``amount`` on
+    the day of ``chart_time`` to the intake measures.  A day with rows that match no measure gives zeros.  The default
     sums each feed once.  ``as_written`` first sums each feed per category and
     pairs every intake group with every output group of the day, which
     multiplies the sums as the legacy load did.
     """
-    inp, out = _feeds(intake, outputs, items, lo, hi)
+    inp, out = _feeds(intake, outputs, items, lo, hi, older_intake)
     key = ["subject_id", "icu_stay_id", "day"]
     if not as_written:
         both = inp.select(*key, F.lit(True).alias("_in"), "category", "amount").unionByName(
@@ -198,7 +228,7 @@ def daily_fluid_rows(intake: DataFrame, outputs: DataFrame, items: DataFrame, st
 
 def load_fact_daily_icu(store, intake: DataFrame, outputs: DataFrame, items: DataFrame, stays: DataFrame,
                         dim_patient: DataFrame, as_of: dt.date, as_written: bool = False, lookback: int = 2,
-                        target: str = "fact_daily_icu_status") -> dict:
+                        target: str = "fact_daily_icu_status", older_intake: DataFrame | None = None) -> dict:
     """Nightly snapshot refresh: recompute the window from ``lookback`` days
     before the last loaded day (all days on the first run) to the day before
     ``as_of``, within the calendar, and replace those days in the fact.  Days
@@ -211,7 +241,7 @@ def load_fact_daily_icu(store, intake: DataFrame, outputs: DataFrame, items: Dat
     if lo > hi:
         store.audit(f"load_{target}", "INSERT", target, 0)
         return {"written": 0, "window": (lo, hi)}
-    rows = daily_fluid_rows(intake, outputs, items, stays, dim_patient, lo, hi, as_written)
+    rows = daily_fluid_rows(intake, outputs, items, stays, dim_patient, lo, hi, as_written, older_intake)
     rows = store.checkpoint(rows, "daily")
     lo_sk, hi_sk = int(lo.strftime("%Y%m%d")), int(hi.strftime("%Y%m%d"))
     # Rows recomputed for a (day, patient, stay) that already had one keep its

@@ -200,6 +200,31 @@ def load_dim_caregiver(store, staged_caregivers: DataFrame, as_of: str) -> int:
                        audit={"procedure": "load_dim_caregiver", "action": "MERGE"})
 
 
+def caregiver_versions(lists: DataFrame) -> DataFrame:
+    """``caregiver_id, label, description, validfrom, validto, iscurrent`` from all dated caregiver lists.
+
+    A caregiver's first list starts a version, and a later one only if label or description changed, letter case
+    and trailing spaces aside.  A list that lacks a caregiver changes nothing.  Of several rows in one list the one
+    with the highest row id counts.  A caregiver has one row per list, so the windows stay small.
+    """
+    listed = latest_per_key(lists.select(F.col("cg_id").alias("caregiver_id"), F.col("extract_time").alias("validfrom"),
+                                         "row_id", "label", "description"), ["caregiver_id", "validfrom"], ["row_id"])
+    by_time = Window.partitionBy("caregiver_id").orderBy("validfrom")
+    said = F.struct(norm_text("label").alias("label"), norm_text("description").alias("description"))
+    versions = (listed.withColumn("said", said).withColumn("before", F.lag("said").over(by_time))
+                .where(~F.col("before").eqNullSafe(F.col("said"))).withColumn("next", F.lead("validfrom").over(by_time)))
+    return versions.select("caregiver_id", "label", "description", "validfrom",
+                           F.coalesce("next", F.lit(END_OF_TIME).cast("timestamp_ntz")).alias("validto"), F.col("next").isNull().alias("iscurrent"))
+
+
+def build_dim_caregiver(store, lists: DataFrame) -> int:
+    """Replace the caregiver dimension by the versions that all dated lists give."""
+    keyed = assign_keys(caregiver_versions(lists), ["caregiver_id", "validfrom"], "caregiver_sk", 0, store=store)
+    unknown = unknown_only(store.spark, "dim_caregiver")
+    return store.write("dim_caregiver", unknown.unionByName(keyed.select(*unknown.columns)), key_col="caregiver_sk",
+                       audit={"procedure": "build_dim_caregiver", "action": "INSERT"})
+
+
 # -- facility (insert-only) ----------------------------------------------------
 def ward_units(staged_transfers: DataFrame, staged_stays: DataFrame) -> DataFrame:
     """The most recently seen care unit of every ward.

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.operators.store import Warehouse
-from carestar.plans import clinical, dimensions, operational, staging
+from carestar.plans import analytics, clinical, dimensions, operational, pipeline, reports, staging
 from carestar.session import configure, scratch_path
-from carestar.sources.reader import SourceReader
+from carestar.sources.reader import SourceReader, latest_delivery
 
 FIRST_LOAD_AS_OF = "2014-01-01 00:00:00"
 
@@ -82,6 +82,23 @@ def dim_facility_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("dim_facility")
 
 
+def caregiver_dimension(store: Warehouse, source_dir: str) -> DataFrame:
+    """The versioned caregiver dimension, from all dated lists that the caregivers table holds."""
+    lists = store.spark.read.schema("row_id bigint, cg_id bigint, label string, description string, extract_time timestamp_ntz")
+    dimensions.build_dim_caregiver(store, lists.parquet(f"{source_dir}/caregivers.parquet"))
+    return store.read("dim_caregiver")
+
+
+def dim_caregiver_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return caregiver_dimension(new_warehouse(spark, "dim-caregiver"), source_dir)
+
+
+def caregiver_as_of_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every charted ICU event with the caregiver version that was valid at its time."""
+    dim = caregiver_dimension(new_warehouse(spark, "caregiver-lookup"), source_dir)
+    return analytics.caregiver_as_of(SourceReader(spark, source_dir), dim)
+
+
 # -- operational facts ------------------------------------------------------------------
 def admissions_fact(store: Warehouse, sources: SourceReader, as_written: bool = False) -> DataFrame:
     target = "fact_hospital_admissions_as_written" if as_written else "fact_hospital_admissions"
@@ -115,6 +132,26 @@ def bridge_diagnosis_group_job(spark: SparkSession, source_dir: str) -> DataFram
     return bridge_fact(store, SourceReader(spark, source_dir))
 
 
+def bed_fact(store: Warehouse, source_dir: str) -> DataFrame:
+    """The ICU bed coordination fact, from the newest extract of the callout table."""
+    sources = SourceReader(store.spark, source_dir)
+    dim_patient = patient_dimension(store, sources)
+    s = staged(store, sources.with_frames(callout=latest_delivery(store.spark, source_dir, "callout", "extract_no", "int")),
+               "transfers", "icu_stays", "callout")
+    dimensions.load_dim_facility(store, s["transfers"], s["icu_stays"])
+    operational.load_fact_bed_coordination(store, s["callout"], dim_patient, store.read("dim_facility"))
+    return store.read("fact_icu_bed_coordination")
+
+
+def fact_bed_coordination_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bed_fact(new_warehouse(spark, "fact-beds"), source_dir)
+
+
+def bed_delay_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = new_warehouse(spark, "bed-report")
+    return reports.bed_delay_report(bed_fact(store, source_dir), store.read("dim_facility"))
+
+
 # -- clinical facts ------------------------------------------------------------------------
 def lab_fact(store: Warehouse, sources: SourceReader) -> DataFrame:
     if not store.exists("fact_lab_event"):
@@ -146,6 +183,16 @@ def fact_daily_icu_status_job(spark: SparkSession, source_dir: str) -> DataFrame
     return daily_fact(store, SourceReader(spark, source_dir))
 
 
+def fact_daily_icu_status_both_systems_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily ICU fluid balance with the intake that the older charting system recorded."""
+    store, sources = new_warehouse(spark, "fact-daily-both"), SourceReader(spark, source_dir)
+    dim_patient = patient_dimension(store, sources)
+    s = staged(store, sources, "input_events_mv", "input_events_cv", "output_events", "d_items", "icu_stays")
+    clinical.load_fact_daily_icu(store, s["input_events_mv"], s["output_events"], s["d_items"], s["icu_stays"], dim_patient,
+                                 dt.date(2014, 1, 1), older_intake=s["input_events_cv"])
+    return store.read("fact_daily_icu_status")
+
+
 def fact_daily_icu_status_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:
     store = new_warehouse(spark, "fact-daily-legacy")
     return daily_fact(store, SourceReader(spark, source_dir), as_written=True)
@@ -212,3 +259,21 @@ def stage_icu_stays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_d_lab_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_job(spark, source_dir, "d_lab_items")
+
+
+def stage_input_events_cv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stage_job(spark, source_dir, "input_events_cv")
+
+
+def stage_callout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the newest extract of the ICU discharge requests."""
+    newest = latest_delivery(spark, source_dir, "callout", "extract_no", "int")
+    return staged(new_warehouse(spark, "stage-callout"), SourceReader(spark, callout=newest), "callout")["callout"]
+
+
+def stage_caregivers_and_services(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the newest caregiver list and the service changes; returns the rows of each table."""
+    store = new_warehouse(spark, "stage-caregivers")
+    newest = latest_delivery(spark, source_dir, "caregivers", "extract_time", "timestamp_ntz")
+    staged(store, SourceReader(spark, source_dir, caregivers=newest), "caregivers", "services")
+    return pipeline.table_counts(store, ["stage_caregivers", "stage_services"])

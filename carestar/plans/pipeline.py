@@ -38,13 +38,17 @@ def _run(store, phase: str, load: str, target: str, fn):
         raise LoadFailed(phase, load, exc) from exc
 
 
-def load_warehouse(store, sources, as_of: dt.datetime = dt.datetime(2014, 1, 1)) -> DataFrame:
-    """Run the whole load and return (table_name, row_count) per table written."""
+def load_warehouse(store, sources, as_of: dt.datetime = dt.datetime(2014, 1, 1), tables: tuple[str, ...] | None = None) -> DataFrame:
+    """Run the whole load and return (table_name, row_count) per table written.
+
+    ``tables`` names the source tables to load; by default these are the core tables and every optional feed that was
+    delivered.  Dimensions and facts of feeds that are left out are not built.
+    """
     as_of_text = as_of.strftime("%Y-%m-%d %H:%M:%S")
     written: list[str] = []
 
     for name in STAGING_ORDER:
-        if name in CORE_TABLES or sources.has(name):  # a missing core table fails the load
+        if name in tables if tables is not None else name in CORE_TABLES or sources.has(name):  # a missing core table fails the load
             target = staging.stage_name(name)
             _run(store, "staging", f"stage_{name}", target,
                  lambda name=name: staging.stage_table(store, name, sources[name]))
@@ -85,7 +89,8 @@ def load_warehouse(store, sources, as_of: dt.datetime = dt.datetime(2014, 1, 1))
                                               store.read("dim_lab_items")))
     _run(store, "clinical facts", "load_fact_daily_icu_status", "fact_daily_icu_status",
          lambda: clinical.load_fact_daily_icu(store, st("input_events_mv"), st("output_events"), st("d_items"),
-                                              st("icu_stays"), store.read("dim_patient"), as_of.date()))
+                                              st("icu_stays"), store.read("dim_patient"), as_of.date(),
+                                              older_intake=st("input_events_cv") if store.exists("stage_input_events_cv") else None))
     _run(store, "clinical facts", "load_fact_icu_clinical_journey", "fact_icu_clinical_journey",
          lambda: clinical.load_fact_icu_journey(store, st("icu_stays"), st("admissions"), st("procedure_events_mv"),
                                                 st("input_events_mv"), st("d_items"), store.read("dim_patient")))
@@ -100,12 +105,12 @@ def table_counts(store, tables: list[str]) -> DataFrame:
 
 
 def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the full load on empty targets with as_of 2014-01-01."""
+    """Load the core tables into empty targets with as_of 2014-01-01."""
     from carestar.plans.jobs import new_warehouse
     from carestar.sources.reader import SourceReader
 
     store = new_warehouse(spark, "warehouse")
-    return load_warehouse(store, SourceReader(spark, source_dir))
+    return load_warehouse(store, SourceReader(spark, source_dir), tables=CORE_TABLES)
 
 
 def check_warehouse_constraints_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,7 +120,7 @@ def check_warehouse_constraints_job(spark: SparkSession, source_dir: str) -> Dat
     from carestar.sources.reader import SourceReader
 
     store = new_warehouse(spark, "warehouse-checks")
-    load_warehouse(store, SourceReader(spark, source_dir))
+    load_warehouse(store, SourceReader(spark, source_dir), tables=CORE_TABLES)
     return warehouse_violations(store)
 
 

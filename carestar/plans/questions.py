@@ -133,3 +133,8 @@ def length_of_stay_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
     s = _src(spark, source_dir)
     return models.length_of_stay_model(s["admissions"], s["patients"], s["lab_events"])
+
+
+def hospital_service_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return analytics.hospital_service_days(s["services"], s["admissions"])

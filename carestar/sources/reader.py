@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestar.sources.schemas import SOURCES
 
@@ -18,6 +19,13 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def latest_delivery(spark: SparkSession, source_dir: str, name: str, column: str, column_type: str) -> DataFrame:
+    """The newest of several deliveries that one table holds, told apart by ``column``."""
+    rows = spark.read.schema(f"{SOURCES[name].ddl}, {column} {column_type}").parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    newest = rows.agg(F.max(column).cast("string")).first()[0]
+    return rows.where(F.col(column) == F.lit(newest).cast(column_type)).drop(column)
+
+
 class SourceReader:
     """Lazy access to the source tables of one extract folder.
 
