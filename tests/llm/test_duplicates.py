@@ -66,3 +66,13 @@ def test_shared_passages_are_found_and_cut(documents):
     assert left[2].split() == words(4, 20) + words(5, 300) and left[3].split() == words(6, 10)
     assert len(left[1].split()) == 210 and left[6] is None and left[7] == ""
     assert passages.remove_passages(docs, found).where(F.col("doc_id").isNull()).count() == 1
+
+
+def test_earlier_documents_with_parts_of_a_passage_do_not_hide_it(documents):
+    rows = []
+    for i in range(0, 200, 10):
+        shared = words(100 + i, 60)
+        parts = [shared[:40], shared[20:], *(shared[k:k + 6] for k in (5, 25, 45))]
+        rows += [(i + k, words(1000 + i + k, 40) + part + words(2000 + i + k, 40)) for k, part in enumerate([*parts, shared, shared])]
+    found = passages.repeated_passages(documents([(i, " ".join(w)) for i, w in rows])).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.start, r.end) for r in found) == [(i + 6, i + 5, 40, 100) for i in range(0, 200, 10)]
