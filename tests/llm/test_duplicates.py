@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from carestar.llm import passages, simhash
@@ -76,3 +77,28 @@ def test_earlier_documents_with_parts_of_a_passage_do_not_hide_it(documents):
         rows += [(i + k, words(1000 + i + k, 40) + part + words(2000 + i + k, 40)) for k, part in enumerate([*parts, shared, shared])]
     found = passages.repeated_passages(documents([(i, " ".join(w)) for i, w in rows])).collect()
     assert sorted((r.doc_id, r.first_doc_id, r.start, r.end) for r in found) == [(i + 6, i + 5, 40, 100) for i in range(0, 200, 10)]
+
+
+def similar(a, b):
+    """Whether 50 words or more of two texts, from an equal word to an equal word, are four fifths equal, tried at every shift."""
+    for shift in range(-len(b), len(a)):
+        at = np.array([i for i in range(max(0, shift), min(len(a), len(b) + shift)) if a[i] == b[i - shift]])
+        if len(at) >= 40:
+            length = at[None, :] - at[:, None] + 1
+            equal = np.arange(len(at))[None, :] - np.arange(len(at))[:, None] + 1
+            if ((length >= 50) & (equal >= 0.8 * length)).any():
+                return True
+    return False
+
+
+def test_passages_with_many_changed_words_are_found(documents):
+    rng, texts = random.Random(3), {}
+    for i in range(0, 400, 2):
+        shared = words(100 + i, rng.randint(50, 100))
+        changed = list(shared)
+        for k in rng.sample(range(len(shared)), rng.randint(2, 10)):
+            changed[k] = f"edited{k}"
+        texts[i], texts[i + 1] = words(1000 + i, 30) + shared + words(2000 + i, 30), words(3000 + i, 50) + changed + words(4000 + i, 20)
+    want = {i + 1 for i in range(0, 400, 2) if similar(texts[i], texts[i + 1])}
+    found = {r.doc_id for r in passages.repeated_passages(documents([(i, " ".join(w)) for i, w in texts.items()])).collect()}
+    assert found <= want and len(found) >= 0.95 * len(want), (len(found), len(want))
