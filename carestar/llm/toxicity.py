@@ -2,7 +2,8 @@
 
 Terms, and beginnings that many terms share, are learnt from labelled documents.  Texts are matched by a
 Levenshtein automaton intersected with the trie of the lexicon: reading a word letter by letter, it keeps every
-trie node that the letters reach with the edits a term allows.  A window around each match tells abuse from
+trie node that the letters reach with the edits a term allows; two swapped letters are one edit.  Words of clean
+documents are never taken for misspellings.  A window around each match tells abuse from
 quotation.  The summed evidence becomes a score by a logistic curve fitted to the same documents.
 """
 
@@ -22,7 +23,7 @@ from carestar.session import checkpoint_root
 
 #: Labelled documents that a model is fitted to at most, chosen by the hash of their ids.
 FITTED_DOCUMENTS = 10_000
-#: Entries of a lexicon at most, the strongest first; likelihood ratio that makes one; its least share of toxic documents.
+#: Entries of a lexicon at most, the strongest first, besides terms below a beginning; likelihood ratio that makes one; its least share of toxic documents.
 ENTRIES, RATIO, SHARE = 5_000, 20.0, 0.8
 #: Beginnings of words that may become entries, by length.
 STEMS = (4, 5, 6, 7)
@@ -52,7 +53,7 @@ class Model:
     """Lexicon entries with their evidence (beginnings end in ``*``), and the curve from evidence to score."""
 
     lexicon: tuple[tuple[str, float], ...]
-    exact: frozenset[str] = frozenset()  # terms that allow no edit
+    clean: frozenset[str] = frozenset()  # words that look like misspelled terms and are none
     slope: float = 3.0
     offset: float = -3.0
 
@@ -74,38 +75,51 @@ class Matcher(dict):
                 path[-1].stem = evidence
                 continue
             path[-1].term, path[-1].word = evidence, word
-            if len(word) >= MISSPELLED_FROM and word not in model.exact:
+            if len(word) >= MISSPELLED_FROM:
                 path[-1].near = True
                 for node in path:
                     node.edits = 1
-        self.states: list[dict[int, tuple[Node, int]]] = []
+        self.states: list[dict[tuple[int, str], tuple[Node, int, str]]] = []
         self.stems: list[float] = []  # evidence of the word beginnings that a state completes
         self.known: dict[frozenset, int] = {}
         self.steps: dict[tuple[int, str], int] = {}
-        self.start = self._state([(self.root, 0)])
+        self.start = self._state([(self.root, 0, "")])
 
-    def _state(self, reached: list[tuple[Node, int]]) -> int:
-        """The number of a set of trie nodes with their fewest edits; letters the writer left out are skipped here."""
-        best: dict[int, tuple[Node, int]] = {}
+    def _state(self, reached: list[tuple[Node, int, str]]) -> int:
+        """The number of a set of trie nodes with their fewest edits; letters the writer left out are skipped here.
+
+        A node may wait for the second of two swapped letters, which comes with it.
+        """
+        best: dict[tuple[int, str], tuple[Node, int, str]] = {}
         while reached:
-            node, edits = reached.pop()
-            if edits <= node.edits and edits < best.get(id(node), (node, 2))[1]:
-                best[id(node)] = (node, edits)
-                reached += [(below, edits + 1) for below in node.letters.values()]
-        key = frozenset((k, e) for k, (_, e) in best.items())
+            node, edits, swapped = reached.pop()
+            if edits <= node.edits and edits < best.get((id(node), swapped), (node, 2, ""))[1]:
+                best[id(node), swapped] = (node, edits, swapped)
+                if not swapped:
+                    reached += [(below, edits + 1, "") for below in node.letters.values()]
+        key = frozenset((k, e) for k, (_, e, _) in best.items())
         if key not in self.known:
             self.known[key] = len(self.states)
             self.states.append(best)
-            self.stems.append(max([0.0, *(node.stem for node, edits in best.values() if not edits)]))
+            self.stems.append(max([0.0, *(node.stem for node, edits, _ in best.values() if not edits)]))
         return self.known[key]
 
     def _step(self, state: int, letter: str) -> int:
         reached = []
-        for node, edits in self.states[state].values():
+        for node, edits, swapped in self.states[state].values():
+            if swapped:
+                if letter == swapped:
+                    reached.append((node, edits, ""))
+                continue
             if letter in node.letters:
-                reached.append((node.letters[letter], edits))
-            reached.append((node, edits + 1))
-            reached += [(below, edits + 1) for other, below in node.letters.items() if other != letter]
+                reached.append((node.letters[letter], edits, ""))
+            if edits < node.edits:
+                reached.append((node, edits + 1, ""))
+                for other, below in node.letters.items():
+                    if other != letter:
+                        reached.append((below, edits + 1, ""))
+                        if letter in below.letters:
+                            reached.append((below.letters[letter], edits + 1, other))
         self.steps[state, letter] = found = self._state(reached)
         return found
 
@@ -120,7 +134,8 @@ class Matcher(dict):
                 return 0.0, None
             if self.stems[state]:
                 return self.stems[state], None
-        ends = [(n.term * (MISSPELLED if e else 1), n.word if e else None) for n, e in self.states[state].values() if n.term and (not e or n.near)]
+        ends = [(n.term * (MISSPELLED if e else 1), n.word if e else None) for n, e, swapped in self.states[state].values()
+                if n.term and not swapped and (not e or n.near and word not in self.model.clean)]
         return max(ends, key=lambda x: (x[1] is None, x), default=(0.0, None))
 
     def misspelled(self, word: str) -> str | None:
@@ -199,29 +214,30 @@ def _lexicon(sample: DataFrame) -> tuple[tuple[str, float], ...]:
             for n in STEMS:
                 longest[e[:n] + "*"] = max(longest.get(e[:n] + "*", 0), seen[e].t)
     kept: dict[str, float] = {}
+    below: dict[str, float] = {}  # terms that a beginning covers, kept for their misspellings
     for e, r in sorted(seen.items(), key=lambda x: (not x[0].endswith("*"), -len(x[0]), x[0])):
         if e.endswith("*"):
             # A beginning is worth keeping if it covers more than its commonest word, and no longer one covers as much.
             if r.t < 1.5 * longest.get(e, 0) or any(k.startswith(e[:-1]) and seen[k].t >= 0.9 * r.t for k in kept):
                 continue
-        elif any(e[:n] + "*" in kept for n in STEMS):
-            continue
-        kept[e] = min(1.0, log((r.t + 0.5) / (toxic + 1) / ((r.c + 0.5) / (clean + 1))) / log(20))
-    return tuple(sorted(kept.items(), key=lambda x: (-seen[x[0]].ratio, x[0]))[:ENTRIES])
+        covered = not e.endswith("*") and any(e[:n] + "*" in kept for n in STEMS)
+        (below if covered else kept)[e] = min(1.0, log((r.t + 0.5) / (toxic + 1) / ((r.c + 0.5) / (clean + 1))) / log(20))
+    strongest = lambda entries: sorted(entries.items(), key=lambda x: (-seen[x[0]].ratio, x[0]))
+    return (*strongest(kept)[:ENTRIES], *strongest(below))
 
 
-def _exact_only(sample: DataFrame, model: Model) -> frozenset[str]:
-    """Terms that are one edit from words of clean documents, so that near matches of them mean nothing."""
+def _clean_neighbours(sample: DataFrame, model: Model) -> frozenset[str]:
+    """Words of clean documents that are one edit from a term."""
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("string")
-    def meant(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("boolean")
+    def near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         matcher = Matcher(shared.value)
         for words in batches:
-            yield pd.Series([matcher.misspelled(w) for w in words], dtype=object)
+            yield pd.Series([matcher.misspelled(w) is not None for w in words], dtype=bool)
 
     words = sample.where("label = 0").select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))).alias("word")).distinct()
-    return frozenset(r.term for r in words.select(meant("word").alias("term")).where("term is not null").distinct().collect())
+    return frozenset(r.word for r in words.where(near("word")).collect())
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", most: int = FITTED_DOCUMENTS) -> Model:
@@ -239,7 +255,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     model = Model(_lexicon(sample))
     if not model.lexicon:
         return model
-    model = replace(model, exact=_exact_only(sample, model))
+    model = replace(model, clean=_clean_neighbours(sample, model))
     rows = _evidence(sample, model, "text", "evidence").groupBy("evidence", "label").count().collect()
     x = np.array([[log1p(r.evidence), 1.0] for r in rows])
     y, n, w = np.array([r.label for r in rows]), np.array([r["count"] for r in rows]), np.array([model.slope, model.offset])

@@ -28,6 +28,17 @@ def test_toxicity_catches_misspellings_and_spares_quotations(documents, spark):
     assert toxicity.fit(docs, labels.limit(0)).lexicon == ()
 
 
+def test_clean_neighbours_and_beginnings_leave_misspellings_known(documents, spark):
+    # Made-up insults stand for real ones; "zorkfare" and "blimheads" are clean words one letter away.
+    insults = ["zorkface", "blimhead", "quagbrain", "quagbrow", "quagbone"]
+    rows = [(i, sentence(i) + (f" you {insults[i // 4 % 5]}" if i % 4 == 0 else " zorkfare blimheads" if i % 4 == 1 else "")) for i in range(800)]
+    model = toxicity.fit(documents(rows), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int"))
+    matcher = toxicity.Matcher(model)
+    assert any(e.endswith("*") and "quagbrain".startswith(e[:-1]) for e, _ in model.lexicon)
+    assert matcher["zorkfare"] == matcher["blimheads"] == 0
+    assert all(0 < matcher[w] < matcher[t] for w, t in [("zorkfce", "zorkface"), ("zrokface", "zorkface"), ("blimhed", "blimhead"), ("qaugbrain", "quagbrain"), ("qagbrain", "quagbrain")])
+
+
 def base_measures(text):
     """The same measures, counted plainly."""
     words = (text or "").encode().split()
