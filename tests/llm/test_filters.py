@@ -84,3 +84,14 @@ def test_licence_notices_by_family(documents):
 def test_known_notices_get_their_own_family(documents):
     model = licenses.fit(documents([(i, sentence(i)) for i in range(50)]))
     assert all(model.classify(t)[0] == k for k, ts in licenses.TEMPLATES.items() for t in ts)
+
+
+def test_standard_texts_wrapped_notices_and_identifiers(documents):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:"
+    lesser = "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General Public\n# License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    texts = [f"{sentence(1)}\n\n{mit}", lesser, bsd, "Licensed under the Apache License,\nVersion 2.0.", "// SPDX-License-Identifier: MIT OR GPL-2.0-only", "SPDX-License-Identifier: Zlib",
+             "Licensed under the Foo Bar License v9\nReleased under the MIT License."]
+    docs = documents(enumerate(texts))
+    found = [(r.doc_id, r.paragraph, r.family) for r in licenses.find_notices(docs, licenses.fit(docs)).collect()]
+    assert sorted(found) == [(0, 2, "MIT"), (1, 0, "LGPL"), (2, 0, "BSD"), (3, 0, "Apache-2.0"), (4, 0, "GPL"), (4, 0, "MIT"), (5, 0, licenses.UNKNOWN), (6, 0, licenses.UNKNOWN), (6, 1, "MIT")]
