@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import bpe, decontaminate, licenses, passages, quality, simhash, token_counts, toxicity, warc
+from carestar.llm import bpe, decontaminate, infilling, licenses, passages, quality, simhash, token_counts, toxicity, warc
 from carestar.session import scratch_path
 
 TOKEN_LIMIT, TOXIC_FROM = 2048, 0.7
@@ -80,3 +80,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item."""
     return decontaminate.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's form as a fill-in-the-middle text, with digests of that text and of the one restored from it."""
+    docs = infilling.restore(infilling.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text")))
+    return docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
