@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import bpe, decontaminate, infilling, licenses, passages, quality, simhash, token_counts, toxicity, warc
+from carestar.llm import bpe, decontaminate, infilling, licenses, minhash, passages, quality, simhash, token_counts, toxicity, warc
 from carestar.session import scratch_path
 
 TOKEN_LIMIT, TOXIC_FROM = 2048, 0.7
@@ -87,3 +87,8 @@ def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
     docs = infilling.restore(infilling.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text")))
     return docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n"), "form", "prefix_chars", "middle_chars",
                        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def documents_sharing_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its group of documents that have 85 % of their three-word shingles in common."""
+    return minhash.near_duplicates(table(spark, folder, "documents"), words_per_shingle=3, percent=85)
