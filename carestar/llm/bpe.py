@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from carestar.llm.pretokens import Splitter, byte_alphabet
 
 #: What a worker remembers: encoded pieces (up to the given length) and checked pairs.
-CACHED_PIECES, CACHED_LENGTH, CACHED_PAIRS = 400_000, 64, 1_000_000
+CACHED_PIECES, CACHED_LENGTH, CACHED_PAIRS = 150_000, 64, 250_000
 #: Tokens decoded at a time, which bounds the memory a very long text takes.
 DECODED_AT_ONCE = 1 << 16
-_WORKER: dict[int, Codec] = {}
+_WORKER: dict[int, Encoder] = {}
 
 
-class Codec(dict):
-    """Encoder and decoder of one byte-level tokenizer; as a dict, it maps pieces to their packed token ids."""
+class Encoder(dict):
+    """Encoder of one byte-level tokenizer; as a dict, it maps pieces to their packed token ids."""
 
     def __init__(self, definition: str):
         super().__init__()
@@ -49,10 +49,6 @@ class Codec(dict):
         self.size = {i: len(s) for i, s in self.text_of.items()}
         self.beginning: dict[int, int | None] = {}
         self.allowed: dict[tuple[int, int], bool] = {}
-        raw |= {i: s.encode() for s, i in self.splitter.special.items()}
-        words = [raw.get(i, b"") for i in range(max(raw) + 1)]
-        self.bytes = np.frombuffer(b"".join(words), np.uint8)
-        self.offsets = np.cumsum([0, *map(len, words)])
 
     def _growth(self, token: int, side: int) -> list[tuple[float, int]]:
         """The tokens that in turn touch a boundary while ``token`` is built, each with the rank that ends its time."""
@@ -124,6 +120,18 @@ class Codec(dict):
         return b"".join(special[s].to_bytes(4, "little") if s in special else b"".join(map(self.__getitem__, self.splitter.pieces(s)))
                         for s in self.splitter.sections(text or ""))
 
+
+class Decoder:
+    """The bytes of all tokens, and where each token's begin."""
+
+    def __init__(self, definition: str):
+        parts, alphabet = json.loads(definition), byte_alphabet()
+        raw = {i: bytes(alphabet[c] for c in word) for word, i in parts["model"]["vocab"].items()}
+        raw |= {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
+        words = [raw.get(i, b"") for i in range(max(raw) + 1)]
+        self.bytes = np.frombuffer(b"".join(words), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, words)])
+
     def decode(self, packed: bytes | None) -> str:
         ids, out = np.frombuffer(packed or b"", "<u4"), []
         for i in range(0, len(ids), DECODED_AT_ONCE):
@@ -134,10 +142,10 @@ class Codec(dict):
         return b"".join(out).decode("utf-8", "replace")
 
 
-def _codec(definition: str) -> Codec:
+def _encoder(definition: str) -> Encoder:
     if (key := hash(definition)) not in _WORKER:
         _WORKER.clear()
-        _WORKER[key] = Codec(definition)
+        _WORKER[key] = Encoder(definition)
     return _WORKER[key]
 
 
@@ -152,21 +160,20 @@ def encode(docs: DataFrame, definition: str, text: str = "text", into: str = "to
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
+        encoder = _encoder(shared.value)
         for texts in batches:
-            yield pd.Series([codec.encode(t) for t in texts], dtype=object)
+            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
 
     return docs.withColumn(into, encoded(F.col(text).cast("string")))
 
 
 def decode(docs: DataFrame, definition: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the text of each row's packed token ids, special tokens included; null ids give an empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(Decoder(definition))
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
         for packed in batches:
-            yield pd.Series([codec.decode(p) for p in packed], dtype=object)
+            yield pd.Series([shared.value.decode(p) for p in packed], dtype=object)
 
     return docs.withColumn(into, decoded(F.col(ids)))

@@ -170,7 +170,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
              .agg(F.min("doc_id").alias("first"), F.min("bands").alias("bands"), F.max(F.length("text")).alias("letters")).checkpoint())
     entries = nodes.select("content", "letters", F.explode("bands").alias("band"))
     blocks = F.ceil(F.greatest(F.count("*") / members, F.sum("letters") / LETTERS)).cast("int").alias("blocks")
-    meeting = entries.groupBy("band").agg(F.count("*").alias("n"), blocks).where("n > 1").drop("n")
+    # Similar documents share many bands; bands with the same members are compared once.
+    meeting = (entries.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("who"), blocks).where("n > 1")
+               .groupBy("n", "who", "blocks").agg(F.min("band").alias("band")).select("band", "blocks"))
     entries = entries.join(meeting, "band").select("band", "content", "blocks", F.pmod(F.xxhash64("content"), "blocks").cast("int").alias("block")).checkpoint()
     texts = known.join(entries.select("content").distinct(), "content", "left_semi").groupBy("content").agg(F.min("text").alias("text"))
     # Each pair of blocks is compared once, the lower number first.

@@ -36,6 +36,8 @@ class Splitter:
         self.tokenizer.no_padding()
         parts = json.loads(definition)
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        # Of special tokens that begin at the same place, the longest counts.
+        self.around = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.normalizes = parts["normalizer"] is not None
         pattern = self._pattern(parts["pre_tokenizer"])
         for kind, members in ((r"\p{L}", LETTERS), (r"\p{N}", DIGITS)):
@@ -53,12 +55,7 @@ class Splitter:
 
     def sections(self, text: str) -> Iterator[str]:
         """The text cut around special tokens, which are sections of their own (keys of ``special``)."""
-        while hits := [(at, -len(s), s) for s in self.special if (at := text.find(s)) >= 0]:
-            at, _, found = min(hits)
-            yield text[:at]
-            yield found
-            text = text[at + len(found):]
-        yield text
+        return iter(self.around.split(text)) if self.special else iter([text])
 
     def pieces(self, section: str) -> list[str]:
         common = not RARE.search(section)

@@ -75,15 +75,18 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     payload = F.encode(F.coalesce(F.col(html).cast("string"), F.lit("")), "UTF-8")
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"), payload.alias("payload"),
                         F.sha2(payload, 256).alias("payload_digest"), capture_key(F.col(url), F.col(page_id)).alias("key"))
-    shared = (rows.where(F.octet_length("payload") >= SHARED_FROM).groupBy("payload_digest")
-              .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Payloads are shuffled once: which captures are revisits is told by rows without one that sort before them.
+    brief = rows.select("page_id", "key", "payload_digest", F.octet_length("payload").alias("size")).where(F.col("size") >= SHARED_FROM)
+    shared = brief.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     again = F.col("refers_to").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("refers_to"))
-    rows = rows.join(shared, "payload_digest", "left").withColumn("record_type", F.when(again, "revisit").otherwise("response"))
+    told = brief.join(shared, "payload_digest").where(again).select("key", "payload_digest", F.col("refers_to").alias("page_id")).distinct()
+    rows = rows.unionByName(told, allowMissingColumns=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name, lines, blocks, first, at, total = uuid.uuid4().hex, [], [], None, 0, 0
+        revisits: dict[tuple[str, str], int] = {}
         with store.open_output_stream(f"{root}/{name}.warc.gz", compression=None) as archive, store.open_output_stream(f"{root}/{name}.idx", compression=None) as index:
             def close_block() -> None:
                 packed = gzip.compress("\n".join(lines).encode(), mtime=0)
@@ -93,7 +96,14 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
             for batch in batches:
                 for row in batch.astype(object).where(batch.notna(), None).to_dict("records"):
-                    row["page_id"], row["refers_to"] = (None if row[c] is None else int(row[c]) for c in ("page_id", "refers_to"))
+                    capture = row["key"], row["payload_digest"]
+                    if row["payload"] is None:
+                        if revisits and next(iter(revisits))[0] != row["key"]:
+                            revisits.clear()
+                        revisits[capture] = int(row["page_id"])  # the response's id
+                        continue
+                    row |= {"page_id": None if row["page_id"] is None else int(row["page_id"]), "refers_to": revisits.get(capture),
+                            "record_type": "revisit" if capture in revisits else "response"}
                     record = _record(row)
                     archive.write(record)
                     first = row["key"] if first is None else first
@@ -108,7 +118,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         if total:
             yield pd.DataFrame({"first_key": [first], "name": [name], "captures": [total]})
 
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
+    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", F.col("payload").isNotNull())
     return ordered.mapInPandas(write, "first_key string, name string, captures long").checkpoint()
 
 

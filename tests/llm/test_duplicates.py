@@ -102,3 +102,22 @@ def test_passages_with_many_changed_words_are_found(documents):
     want = {i + 1 for i in range(0, 400, 2) if similar(texts[i], texts[i + 1])}
     found = {r.doc_id for r in passages.repeated_passages(documents([(i, " ".join(w)) for i, w in texts.items()])).collect()}
     assert found <= want and len(found) >= 0.95 * len(want), (len(found), len(want))
+
+
+def test_parts_in_earlier_documents_do_not_hide_a_changed_passage(documents):
+    rows = []
+    for i in range(0, 200, 10):
+        shared = words(100 + i, 60)
+        parts = [shared[:40], shared[20:], *(shared[k:k + 6] for k in (5, 25, 45))]
+        changed = list(shared)
+        changed[20], changed[41] = "edited", "words"
+        rows += [(i + k, words(1000 + i + k, 40) + part + words(2000 + i + k, 40)) for k, part in enumerate([*parts, shared, changed])]
+    found = passages.repeated_passages(documents([(i, " ".join(w)) for i, w in rows])).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.start, r.end) for r in found) == [(i + 6, i + 5, 40, 100) for i in range(0, 200, 10)]
+
+
+def test_words_are_cut_only_from_the_text_they_were_found_in(documents):
+    shared, other = words(1, 80), words(9, 150)
+    docs = documents([(1, " ".join(shared)), (2, " ".join(words(2, 20) + shared)), (2, " ".join(other))])
+    left = passages.remove_passages(docs, passages.repeated_passages(docs)).collect()
+    assert sorted(r.text for r in left) == sorted(" ".join(w) for w in (shared, words(2, 20), other))
