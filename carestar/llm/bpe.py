@@ -115,6 +115,11 @@ class Encoder(dict):
             self[piece] = packed
         return packed
 
+    def forget(self) -> None:
+        """Drop what was remembered, so that an idle worker doesn't hold it."""
+        self.clear()
+        self.allowed.clear()
+
     def encode(self, text: str | None) -> bytes:
         special = self.splitter.special
         return b"".join(special[s].to_bytes(4, "little") if s in special else b"".join(map(self.__getitem__, self.splitter.pieces(s)))
@@ -163,10 +168,30 @@ def encode(docs: DataFrame, definition: str, text: str = "text", into: str = "to
         encoder = _encoder(shared.value)
         for texts in batches:
             yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+        encoder.forget()
 
     return docs.withColumn(into, encoded(F.col(text).cast("string")))
 
 
+def encode_checked(docs: DataFrame, definition: str, text: str = "text", into: str = "token_ids", intact: str = "intact") -> DataFrame:
+    """Like :func:`encode`, with a second column that tells whether the ids decode to the text.
+
+    Both come from one Python worker, so the decoded texts never leave it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((definition, Decoder(definition)))
+
+    @F.pandas_udf("struct<ids: binary, intact: boolean>")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = _encoder(shared.value[0]), shared.value[1]
+        for texts in batches:
+            ids = [encoder.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "intact": [decoder.decode(i) == (t or "") for i, t in zip(ids, texts)]})
+        encoder.forget()
+
+    both = docs.withColumn("_coded", coded(F.col(text).cast("string")))
+    return both.withColumns({into: F.col("_coded.ids"), intact: F.col("_coded.intact")}).drop("_coded")
+
+
 def decode(docs: DataFrame, definition: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the text of each row's packed token ids, special tokens included; null ids give an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(Decoder(definition))

@@ -172,6 +172,7 @@ def _evidence(docs: DataFrame, model: Model, text: str, into: str) -> DataFrame:
             _WORKER[key] = Matcher(shared.value)
         for texts in batches:
             yield pd.Series([_WORKER[key].evidence(t) for t in texts], dtype="float64")
+        _WORKER[key].clear()  # an idle worker needn't hold the words it read
 
     return docs.withColumn(into, measured(F.col(text).cast("string")))
 

@@ -28,3 +28,11 @@ def test_counts_equal_the_library(documents, tokenizer_files):
     for r in token_counts.count_tokens(documents(enumerate(TEXTS)), definition).collect():
         assert r.n_tokens == len(library.encode(r.text or "", add_special_tokens=False).ids), r.text
     assert token_counts.count_tokens(documents([]), definition).count() == 0
+
+
+def test_ids_are_checked_where_they_are_made(documents, tokenizer_files):
+    definition = open(f"{tokenizer_files}/byte_bpe_50k.json", encoding="utf-8").read()
+    docs = documents([(1, "Some words, é漢🙂<|endoftext|> and more"), (2, None), (3, ""), (4, "a" * 3000)])
+    want = {r.doc_id: bytes(r.token_ids) for r in bpe.encode(docs, definition).collect()}
+    got = bpe.encode_checked(docs, definition).collect()
+    assert {r.doc_id: bytes(r.token_ids) for r in got} == want and all(r.intact for r in got)
