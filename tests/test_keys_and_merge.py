@@ -137,3 +137,11 @@ def test_running_by_key_matches_windows_with_a_hot_key(spark, store):
     exp = df.withColumn("m", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
         "s", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     assert got == {(x.k, x.t): (x.m, x.s) for x in exp.collect()} and len(got) == 2560
+
+
+def test_upsert_rejects_repeated_source_keys_without_a_store(spark):
+    from carestar.operators.merge import upsert
+
+    target = spark.createDataFrame([(1, "a")], "id int, name string")
+    with pytest.raises(ValueError, match="more than once"):
+        upsert(target, spark.createDataFrame([(1, "b"), (1, "c")], "id int, name string"), ["id"], ["name"])
