@@ -69,11 +69,44 @@ def test_benchmark_items_are_found_by_containment(documents, spark):
     broken = [w if i % 6 else "other" for i, w in enumerate(items[3][1].split())]
     docs = documents([(1, sentence(1, 5000) + " " + items[0][1].upper() + ". " + sentence(2)), (2, " ".join(edited)), (3, " ".join(broken)), (4, None), (5, ""), (None, items[5][1]), (1, items[1][1])])
     items = spark.createDataFrame(items, "item_id long, text string")
-    for block in (100_000, 5):
-        found = {(r.doc_id, r.item_id) for r in decontaminate.find_passages(docs, items, items_per_block=block).collect()}
+    for block in (64 << 20, 3_000):
+        found = {(r.doc_id, r.item_id) for r in decontaminate.find_passages(docs, items, bytes_per_block=block).collect()}
         assert found == {(1, 0), (1, 1), (2, 2), (None, 5)}
 
 
+def word_shingles(text):
+    words = (text or "").lower().split()
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def test_benchmark_search_equals_brute_force(documents, spark):
+    r = random.Random(5)
+    items = {i: sentence(i, r.choice([3, 5, 9, 40, 41, 300, 2000])) for i in range(40)} | {40: sentence(3, 9), 41: sentence(3, 9)}
+    texts = []
+    for i in range(120):
+        words = items[i % 42].split()
+        for _ in range(r.randrange(0, 1 + len(words) // 20)):
+            words[r.randrange(len(words))] = "changed"
+        texts.append(" ".join([sentence(1000 + i, 50) * (i % 3 > 0), *words[r.choice([0, 0, len(words) // 6]):], sentence(2000 + i, 30) * (i % 2)]))
+    expected = {}
+    for d, text in enumerate(texts):
+        have = word_shingles(text)
+        for i, item in items.items():
+            wanted = word_shingles(item)
+            if 10 * len(wanted & have) >= 8 * len(wanted):
+                expected[d, i] = len(wanted & have) / len(wanted)
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    for block in (64 << 20, 20_000):
+        assert {(r.doc_id, r.item_id): r.containment for r in decontaminate.find_passages(documents(enumerate(texts)), table, bytes_per_block=block).collect()} == expected
+    assert 40 < len(expected) < 120 + 20
+    assert decontaminate.find_passages(documents([(1, "a b c d e")]), table.limit(0)).isEmpty()
+
+
+def test_benchmark_blocks_are_bounded():
+    assert decontaminate.blocks_of([(1, 30), (2, 60), (3, 20), (5, 250), (6, 90), (7, 10)], 100) == [([1, 2], 0, 1), ([3], 0, 1), ([5], 0, 3), ([5], 1, 3), ([5], 2, 3), ([6, 7], 0, 1)]
+    assert decontaminate.blocks_of([], 100) == []
+
+
 def test_licence_notices_by_family(documents):
     docs = documents([(1, f"{sentence(1)}\nReleased under the MIT License."), (2, "This work is licensed under the GNU General Public License, version 3"), (3, "Licensed under the Foo Bar License v9"),
                       (4, sentence(4)), (5, None), (6, ""), (None, "licensed under CC BY-NC 4.0.")])
