@@ -11,6 +11,7 @@ from carestar.plans import pipeline
 from carestar.session import scratch_path
 from carestar.sources.csv import IngestError, ingest_csv, read_csv
 from carestar.sources.reader import SourceReader
+from carestar.streaming import stays
 from helpers import frame, ts
 
 
@@ -98,3 +99,28 @@ def test_csv_reading_rules(spark, tmp_path_factory):
         fh.write("row_id,subject_id,gender,dob,dod,dod_hosp,dod_ssn,expire_flag\r\nx,1,M,,,,,0\r\n")
     with pytest.raises(IngestError, match="PATIENTS.csv"):
         ingest_csv(spark, folder, store, ["patients"])
+
+
+def test_closed_stays_are_forgotten_and_corrected(spark):
+    root = scratch_path(spark, "test-stays")
+    items = frame(spark, "d_items", [dict(row_id=1, item_id=1, category="Intake/Blood"), dict(row_id=2, item_id=2, category="Urine")])
+    known = frame(spark, "icu_stays", [dict(row_id=1, icu_stay_id=1, out_time=ts("2008-01-02")), dict(row_id=2, icu_stay_id=2), dict(row_id=3, icu_stay_id=3)])
+    taken = lambda i, stay, day, ml: dict(row_id=i, icu_stay_id=stay, item_id=1, start_time=ts(day), store_time=ts(day), total_amount=ml)
+    lost = lambda i, stay, day, ml: dict(row_id=i, icu_stay_id=stay, item_id=2, chart_time=ts(day), store_time=ts(day), value=ml)
+
+    def deliver(intake, outputs):
+        write_files(spark, f"{root}/in", "input_events_mv", [intake])
+        write_files(spark, f"{root}/out", "output_events", [outputs])
+        got = stays.stay_summaries_stream(spark, f"{root}/in", f"{root}/out", known, items, f"{root}/summaries", f"{root}/progress").collect()
+        return {r.icu_stay_id: (r.intake_rows, r.output_rows, r.last_event_time, r.total_input_ml, r.total_output_ml) for r in got}
+
+    def statuses():
+        return {r.status for r in spark.read.parquet(f"{root}/summaries").where("icu_stay_id = 1").collect()}
+
+    first = deliver([taken(1, 1, "2008-01-01", 5.0), taken(1, 1, "2008-01-01", 5.0), taken(2, 2, "2008-01-01", None)], [lost(1, 1, "2008-01-01", 3.0)])
+    assert first == {1: (1, 1, ts("2008-01-01"), 10.0, 3.0), 2: (1, 0, ts("2008-01-01"), 0.0, 0.0), 3: (0, 0, None, 0.0, 0.0)} and statuses() == {"open"}
+    second = deliver([taken(2, 2, "2008-01-01", None), taken(3, 2, "2008-03-01", 1.0)], [lost(2, 9, "2008-03-01", 3.0)])
+    assert second == first | {2: (2, 0, ts("2008-03-01"), 2.0, 0.0)} and statuses() == {"open", "closed"}
+    # An event of the closed stay arrives together with a copy of one that was counted.
+    third = deliver([taken(1, 1, "2008-01-01", 5.0), taken(4, 1, "2008-01-01 12:00", 1.0)], [lost(3, 2, "2008-03-02", 1.0)])
+    assert third == second | {1: (2, 1, ts("2008-01-01 12:00"), 12.0, 3.0), 2: (2, 1, ts("2008-03-02"), 2.0, 1.0)} and "late" in statuses()
