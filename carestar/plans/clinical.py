@@ -109,9 +109,8 @@ def load_fact_lab_event(store, labs: DataFrame, dim_patient: DataFrame, dim_lab_
     seen = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("chart_time").alias("t"), F.max("row_id").alias("i")).collect()[0]
     matched = written if resolved is None else resolved
     dropped = int(seen["n"]) - matched if not as_written else None
-    audit = [{"procedure": f"load_{target}", "action": "INSERT", "obj": target, "rows": written}]
-    if dropped is not None:
-        audit.append({"procedure": f"load_{target}", "action": "DROPPED", "obj": target, "rows": dropped})
+    message = None if dropped is None else f"{dropped} rows dropped"
+    audit = [{"procedure": f"load_{target}", "action": "INSERT", "obj": target, "rows": written, "message": message}]
     if as_written:
         store.set_state(target, last_processed_id=max(int(seen["i"] or 0), int(mark)), audit=audit)
     else:

@@ -121,6 +121,8 @@ def test_lab_fact_joins_the_current_version_and_counts_drops(spark, store):
     dim, labs = lab_setup(spark, store)
     out = clinical.load_fact_lab_event(store, labs, dim, store.read("dim_lab_items"))
     assert out == {"written": 1, "dropped": 2}
+    logged = store.read("etl_log").where("object_name = 'fact_lab_event'").collect()
+    assert [(r.action_name, r.message) for r in logged] == [("INSERT", "2 rows dropped")]
     assert store.get_state("fact_lab_event")["last_modified_timestamp"] == dt.datetime(2014, 1, 2, 10)
     assert [r.labtest_sk for r in store.read("fact_lab_event").collect()] == [2]
     assert clinical.load_fact_lab_event(store, labs, dim, store.read("dim_lab_items"))["written"] == 0
