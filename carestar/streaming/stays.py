@@ -4,36 +4,33 @@ A stay closes two days after its patient left.  The clock is the time at which e
 never dropped for being charted late: the stream forgets closed stays, and marks one that gets another event.  Marked
 stays are summed anew from the delivered files when the summaries are read.
 
-Each stay is kept in several parts by row id, so that a stay with very many events is spread over tasks.  A part
-remembers the row ids it has counted, which makes repeated rows count once.
+Each batch of the stream leaves the events of the stays that are still open, which the next batch starts from.  Repeated
+rows are found among them, so they count once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carestar.functions.text import contains_ci
 from carestar.operators.keys import latest_per_key
 from carestar.sources.schemas import SOURCES
 
-PARTS, CLOSES_AFTER = 16, "INTERVAL 2 DAYS"
-TOTALS = ["intake_rows", "output_rows", "first_us", "last_us", "total_input_ml", "total_output_ml"]
+CLOSES_AFTER = "INTERVAL 2 DAYS"
+#: The totals of some events, and how those of two parts become one.
+TOTALS = {"intake_rows": F.sum, "output_rows": F.sum, "first_us": F.min, "last_us": F.max, "total_input_ml": F.sum, "total_output_ml": F.sum}
 TOTALS_DDL = "intake_rows long, output_rows long, first_us long, last_us long, total_input_ml double, total_output_ml double"
+WRITTEN = f"icu_stay_id long, event_id long, status string, {TOTALS_DDL}"
 
 
 def stay_events(intake: DataFrame, outputs: DataFrame, items: DataFrame) -> DataFrame:
-    """Intake and output events of ICU stays in one shape, with the amounts that count towards each total."""
+    """Intake and output events of ICU stays in one shape: each event's own totals."""
     categories = latest_per_key(items.select("item_id", "row_id", "category"), ["item_id"], ["row_id"]).select("item_id", "category")
 
     def events(rows: DataFrame, feed: int, time: str, amount: str) -> DataFrame:
         return rows.where(F.col("icu_stay_id").isNotNull()).select(
-            "icu_stay_id", "item_id", (F.col("row_id") * 2 + feed).alias("event_id"), F.col("store_time").cast("timestamp").alias("stored"),
+            "icu_stay_id", "item_id", (F.col("row_id") * 2 + feed).alias("event_id"), F.unix_micros(F.col("store_time").cast("timestamp")).alias("stored_us"),
             F.unix_micros(F.col(time).cast("timestamp")).alias("time_us"), F.lit(feed).alias("feed"), F.coalesce(F.col(amount), F.lit(0.0)).alias("amount"))
 
     def counted(feed: int, *words: str):
@@ -42,43 +39,23 @@ def stay_events(intake: DataFrame, outputs: DataFrame, items: DataFrame) -> Data
 
     both = events(intake, 0, "start_time", "total_amount").unionByName(events(outputs, 1, "chart_time", "value"))
     return both.join(categories, "item_id", "left").select(
-        "icu_stay_id", "event_id", "stored", "time_us", "feed", counted(0, "intake", "blood").alias("in_ml"), counted(1, "urine", "drain").alias("out_ml"))
-
-
-def add_events(totals: tuple, events: pd.DataFrame) -> tuple:
-    """The totals of a part (in the order of ``TOTALS``) after some more events."""
-    intake, output, first, last, in_ml, out_ml = totals
-    times = events["time_us"].dropna()
-    firsts = [t for t in (first, None if times.empty else int(times.min())) if t is not None]
-    lasts = [t for t in (last, None if times.empty else int(times.max())) if t is not None]
-    into = int((events["feed"] == 0).sum())
-    return (intake + into, output + len(events) - into, min(firsts, default=None), max(lasts, default=None),
-            in_ml + float(events["in_ml"].sum()), out_ml + float(events["out_ml"].sum()))
-
-
-def follow_stay(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Totals of a part of a stay whenever they change and when it closes; only a mark if it had closed before."""
-    def row(status: str, totals: tuple) -> pd.DataFrame:
-        return pd.DataFrame([(*key, status, *totals)], columns=["icu_stay_id", "part", "status", *TOTALS]).astype({"first_us": "Int64", "last_us": "Int64"})
-
-    if state.hasTimedOut:
-        yield row("closed", state.get[1:])
-        state.remove()
-        return
-    seen, *totals = state.get if state.exists else (b"", 0, 0, None, None, 0.0, 0.0)
-    seen, totals, closes = np.frombuffer(seen, dtype="int64"), tuple(totals), None
-    for events in batches:
-        closes = events["closes_ms"].iloc[0]
-        if not state.exists and pd.notna(closes) and closes <= state.getCurrentWatermarkMs():
-            yield row("late", totals)
-            return
-        events = events.drop_duplicates("event_id")
-        events = events[~events["event_id"].isin(seen)]
-        seen, totals = np.concatenate([seen, events["event_id"].to_numpy("int64")]), add_events(totals, events)
-    state.update((seen.tobytes(), *totals))
-    if pd.notna(closes):
-        state.setTimeoutTimestamp(max(int(closes), state.getCurrentWatermarkMs() + 1))
-    yield row("open", totals)
+        "icu_stay_id", "event_id", "stored_us", (1 - F.col("feed")).cast("long").alias("intake_rows"), F.col("feed").cast("long").alias("output_rows"),
+        F.col("time_us").alias("first_us"), F.col("time_us").alias("last_us"), counted(0, "intake", "blood").alias("total_input_ml"), counted(1, "urine", "drain").alias("total_output_ml"))
+
+
+def summed(rows: DataFrame, *keys) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[add(c).alias(c) for c, add in TOTALS.items()])
+
+
+def follow_stays(held: DataFrame, events: DataFrame, closing: DataFrame, before: int | None, now: int | None) -> DataFrame:
+    """What a batch leaves: the events of open stays, one summary for each stay that closes, and marks of those closed before.
+
+    ``held`` has the events that the last batch left open, and the clock went from ``before`` to ``now``.
+    """
+    columns = ["icu_stay_id", "event_id", *TOTALS]
+    each = held.select(*columns).unionByName(events.select(*columns)).dropDuplicates(["icu_stay_id", "event_id"]).join(closing, "icu_stay_id")
+    status = F.when(F.col("closes_us") <= F.lit(before), "late").when(F.col("closes_us") <= F.lit(now), "closed").otherwise("open")
+    return summed(each.withColumn("status", status), "icu_stay_id", F.when(F.col("status") == "open", F.col("event_id")).alias("event_id"), "status")
 
 
 def stay_summaries_stream(spark: SparkSession, intake_folder: str, output_folder: str, stays: DataFrame, items: DataFrame,
@@ -92,33 +69,30 @@ def stay_summaries_stream(spark: SparkSession, intake_folder: str, output_folder
         return spark.readStream.schema(SOURCES[table].ddl).option("maxFilesPerTrigger", max_files_per_batch).parquet(folder)
 
     one_each = latest_per_key(stays.select("icu_stay_id", "row_id", "out_time"), ["icu_stay_id"], ["row_id"])
-    closing = one_each.select("icu_stay_id", F.unix_millis((F.col("out_time") + F.expr(CLOSES_AFTER)).cast("timestamp")).alias("closes_ms"))
-    # A copy of each row moves the clock and goes no further; the row itself has no time, so Spark can't drop it as late.
-    clock = F.explode(F.array_distinct(F.array(F.lit(None).cast("timestamp"), F.col("stored"))))
-    events = (stay_events(arriving(intake_folder, "input_events_mv"), arriving(output_folder, "output_events"), items)
-              .withColumn("clock", clock).withWatermark("clock", "0 seconds").where("clock IS NULL").drop("stored")
-              .join(closing, "icu_stay_id").withColumn("part", F.pmod(F.xxhash64("event_id"), F.lit(PARTS))))
-    changes = events.groupBy("icu_stay_id", "part").applyInPandasWithState(
-        follow_stay, f"icu_stay_id long, part long, status string, {TOTALS_DDL}", f"seen binary, {TOTALS_DDL}", "update", GroupStateTimeout.EventTimeTimeout)
+    closing = one_each.select("icu_stay_id", F.unix_micros((F.col("out_time") + F.expr(CLOSES_AFTER)).cast("timestamp")).alias("closes_us"))
+    events = stay_events(arriving(intake_folder, "input_events_mv"), arriving(output_folder, "output_events"), items)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-
-    changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+        last = spark.read.schema(WRITTEN).parquet(f"{target}/batch={batch_id - 1}") if batch_id else spark.createDataFrame([], WRITTEN)
+        before = last.where("status = 'clock'").agg(F.max("last_us")).first()[0]
+        now = max((t for t in (before, batch.agg(F.max("stored_us")).first()[0]) if t is not None), default=None)
+        clock = spark.createDataFrame([("clock", now)], "status string, last_us long")
+        left = follow_stays(last.where("status = 'open'"), batch, closing, before, now)
+        left.unionByName(clock, allowMissingColumns=True).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     delivered = [spark.read.schema(SOURCES[t].ddl).parquet(f) for f, t in ((intake_folder, "input_events_mv"), (output_folder, "output_events"))]
     return read_summaries(spark, target, one_each, stay_events(*delivered, items))
 
 
 def read_summaries(spark: SparkSession, target: str, stays: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row per stay: the stream's totals, or for stays with events after they closed, those of ``delivered``."""
-    written = spark.read.schema(f"icu_stay_id long, part long, status string, {TOTALS_DDL}, batch long").parquet(target)
+    written = spark.read.schema(f"{WRITTEN}, batch long").parquet(target)
+    newest = written.agg(F.max("batch")).first()[0]
     late = written.where("status = 'late'").select("icu_stay_id").distinct()
-    kept = latest_per_key(written.join(late, "icu_stay_id", "left_anti"), ["icu_stay_id", "part"], ["batch"])
-    anew = delivered.join(late, "icu_stay_id", "left_semi").dropDuplicates(["event_id"]).select(
-        "icu_stay_id", (1 - F.col("feed")).cast("long").alias("intake_rows"), F.col("feed").cast("long").alias("output_rows"),
-        F.col("time_us").alias("first_us"), F.col("time_us").alias("last_us"), F.col("in_ml").alias("total_input_ml"), F.col("out_ml").alias("total_output_ml"))
-    totals = kept.select("icu_stay_id", *TOTALS).unionByName(anew).groupBy("icu_stay_id").agg(
-        *[{"first_us": F.min, "last_us": F.max}.get(c, F.sum)(c).alias(c) for c in TOTALS])
+    kept = written.where((F.col("status") == "closed") | ((F.col("status") == "open") & (F.col("batch") == newest))).join(late, "icu_stay_id", "left_anti")
+    anew = delivered.join(late, "icu_stay_id", "left_semi").dropDuplicates(["event_id"])
+    totals = summed(kept.select("icu_stay_id", *TOTALS).unionByName(anew.select("icu_stay_id", *TOTALS)), "icu_stay_id")
     time = lambda c: F.timestamp_micros(c).cast("timestamp_ntz")
     none = {"intake_rows": 0, "output_rows": 0, "total_input_ml": 0.0, "total_output_ml": 0.0}
     return stays.select("icu_stay_id").join(totals, "icu_stay_id", "left").fillna(none).select(

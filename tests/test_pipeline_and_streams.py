@@ -124,3 +124,13 @@ def test_closed_stays_are_forgotten_and_corrected(spark):
     # An event of the closed stay arrives together with a copy of one that was counted.
     third = deliver([taken(1, 1, "2008-01-01", 5.0), taken(4, 1, "2008-01-01 12:00", 1.0)], [lost(3, 2, "2008-03-02", 1.0)])
     assert third == second | {1: (2, 1, ts("2008-01-01 12:00"), 12.0, 3.0), 2: (2, 1, ts("2008-03-02"), 2.0, 1.0)} and "late" in statuses()
+
+
+def test_a_batch_leaves_events_of_open_stays_only(spark):
+    events = spark.createDataFrame([(stay, event, 1, 0, event, event, 2.0, 0.0) for stay, event in [(1, 10), (1, 11), (1, 11), (2, 20), (3, 30), (3, 31), (9, 90)]],
+                                   f"icu_stay_id long, event_id long, {stays.TOTALS_DDL}")
+    closing = spark.createDataFrame([(1, 150), (2, None), (3, 50)], "icu_stay_id long, closes_us long")
+    held = spark.createDataFrame([(1, 10, "open", 1, 0, 10, 10, 2.0, 0.0), (2, 21, "open", 1, 0, 21, 21, 2.0, 0.0)], stays.WRITTEN)
+    left = stays.follow_stays(held, events, closing, before=100, now=200)
+    assert sorted((r.icu_stay_id, r.event_id or 0, r.status, r.intake_rows) for r in left.collect()) == [
+        (1, 0, "closed", 2), (2, 20, "open", 1), (2, 21, "open", 1), (3, 0, "late", 2)]
