@@ -116,6 +116,16 @@ def test_parts_in_earlier_documents_do_not_hide_a_changed_passage(documents):
     assert sorted((r.doc_id, r.first_doc_id, r.start, r.end) for r in found) == [(i + 6, i + 5, 40, 100) for i in range(0, 200, 10)]
 
 
+def test_many_parts_in_earlier_documents_do_not_hide_a_passage(documents):
+    rows = []
+    for i in range(0, 200, 20):
+        shared = words(100 + i, 80)
+        parts = [shared[k:k + 40] for k in range(0, 41, 5)]
+        rows += [(i + k, words(1000 + i + k, 40) + part + words(2000 + i + k, 40)) for k, part in enumerate([*parts, shared, shared])]
+    found = passages.repeated_passages(documents([(i, " ".join(w)) for i, w in rows])).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.start, r.end) for r in found) == [(i + 10, i + 9, 40, 120) for i in range(0, 200, 20)]
+
+
 def test_words_are_cut_only_from_the_text_they_were_found_in(documents):
     shared, other = words(1, 80), words(9, 150)
     docs = documents([(1, " ".join(shared)), (2, " ".join(words(2, 20) + shared)), (2, " ".join(other))])
