@@ -14,6 +14,13 @@ class IngestError(RuntimeError):
     """A CSV extract did not parse to its declared schema."""
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files after their headers, as they are but for the line feed."""
+    # Without quotes, and with a separator that no text has, a line is one field.
+    return (spark.read.schema("line string").option("header", True).option("enforceSchema", True).option("lineSep", "\n").option("sep", "\x01\x02\x03")
+            .option("quote", "").option("mode", "FAILFAST").csv(path))
+
+
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a comma-separated extract with a declared schema.
 
@@ -24,18 +31,27 @@ def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     NULL.  Fields are parsed as text and cast to the declared types; a row
     with the wrong number of fields or a value that does not parse fails the
     read, naming the file.
+
+    A large file is read by many tasks, unless one of its values holds a line
+    feed; then a line may start inside a value, and one task reads the file.
     """
     typed = StructType.fromDDL(ddl) if hasattr(StructType, "fromDDL") else spark.createDataFrame([], ddl).schema
     as_text = StructType([StructField(f.name, StringType()) for f in typed.fields])
-    raw = (
-        spark.read.schema(as_text)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    lines = _lines(spark, path)
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    if lines.where(quotes % 2 == 1).isEmpty():
+        fields = F.from_csv(F.regexp_replace("line", "\r$", ""), as_text.simpleString()[len("struct<"):-1].replace(":", " "), {"quote": '"', "escape": '"', "mode": "FAILFAST"})
+        raw = lines.select(fields.alias("fields")).select("fields.*")
+    else:
+        raw = (
+            spark.read.schema(as_text)
+            .option("header", True)
+            .option("multiLine", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("mode", "FAILFAST")
+            .csv(path)
+        )
     cols = []
     for f in typed.fields:
         text = F.when(F.col(f.name) == "", F.lit(None)).otherwise(F.col(f.name))

@@ -134,3 +134,16 @@ def test_a_batch_leaves_events_of_open_stays_only(spark):
     left = stays.follow_stays(held, events, closing, before=100, now=200)
     assert sorted((r.icu_stay_id, r.event_id or 0, r.status, r.intake_rows) for r in left.collect()) == [
         (1, 0, "closed", 2), (2, 20, "open", 1), (2, 21, "open", 1), (3, 0, "late", 2)]
+
+
+def test_large_csv_files_are_read_by_many_tasks(spark, tmp_path):
+    # Made-up rows for the test: quoted commas and quotes, codes that end in CR, spaces at both ends, an empty last field.
+    rows = [(i, f"{i}\r", f' a "{i}", b ', None if i % 3 else f"{i}\r") for i in range(20000)]
+    lines = [f'{i},"{code}"," a ""{i}"", b ",' + (f'"{last}"' if last else "") for i, code, _, last in rows]
+    (tmp_path / "codes.csv").write_bytes("\r\n".join(["row_id,icd9_code,short_title,long_title", *lines, ""]).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        read = read_csv(spark, str(tmp_path / "codes.csv"), "row_id long, icd9_code string, short_title string, long_title string")
+        assert read.select(F.spark_partition_id()).distinct().count() > 3 and sorted(map(tuple, read.collect()))[:50] == rows[:50] and read.count() == 20000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
