@@ -118,12 +118,12 @@ def test_parts_in_earlier_documents_do_not_hide_a_changed_passage(documents):
 
 def test_many_parts_in_earlier_documents_do_not_hide_a_passage(documents):
     rows = []
-    for i in range(0, 200, 20):
+    for i in range(0, 300, 30):
         shared = words(100 + i, 80)
-        parts = [shared[k:k + 40] for k in range(0, 41, 5)]
+        parts = 8 * [shared[:48], shared[16:64], shared[32:]]
         rows += [(i + k, words(1000 + i + k, 40) + part + words(2000 + i + k, 40)) for k, part in enumerate([*parts, shared, shared])]
     found = passages.repeated_passages(documents([(i, " ".join(w)) for i, w in rows])).collect()
-    assert sorted((r.doc_id, r.first_doc_id, r.start, r.end) for r in found) == [(i + 10, i + 9, 40, 120) for i in range(0, 200, 20)]
+    assert sorted((r.doc_id, r.first_doc_id, r.start, r.end) for r in found) == [(i + 25, i + 24, 40, 120) for i in range(0, 300, 30)]
 
 
 def test_words_are_cut_only_from_the_text_they_were_found_in(documents):
