@@ -165,6 +165,16 @@ def test_daily_fluid_balance(spark, store, as_written, expected):
     assert got[20080102].net_fluid_ml == 0.0
 
 
+def test_daily_fluid_balance_broadcasts_neither_stays_nor_patients(spark, store, capsys):
+    dim = patients_dim(spark, store, [1])
+    items, stays, intake, outputs = fluid_setup(spark)
+    clinical.daily_fluid_rows(intake, outputs, items, stays, dim, dt.date(2008, 1, 1), dt.date(2008, 1, 3)).explain()
+    plan = capsys.readouterr().out
+    joins = [line for line in plan.splitlines() if "Join [" in line]
+    assert len([j for j in joins if "icu_stay_id" in j or "subject_id" in j]) == 2
+    assert all("SortMergeJoin" in j for j in joins if "item_id" not in j), plan
+
+
 def test_nightly_window_replaces_only_its_days(spark, store):
     dim = patients_dim(spark, store, [1])
     items, stays, _, _ = fluid_setup(spark)
