@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carestar.operators import (
     Warehouse, assign_keys, changes, latest_per_key, replace_range, scd2, update_from, upsert, with_unknown,
 )
-from carestar.session import scratch_path
+from carestar.session import scratch_path, shuffles_freed
 
 
 @pytest.fixture()
@@ -145,3 +145,12 @@ def test_upsert_rejects_repeated_source_keys_without_a_store(spark):
     target = spark.createDataFrame([(1, "a")], "id int, name string")
     with pytest.raises(ValueError, match="more than once"):
         upsert(target, spark.createDataFrame([(1, "b"), (1, "c")], "id int, name string"), ["id"], ["name"])
+
+
+def test_shuffle_files_go_when_their_query_ends(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    with pytest.raises(ZeroDivisionError), shuffles_freed(spark):
+        assert spark.conf.get(setting) == "true"
+        1 / 0
+    assert spark.conf.get(setting) == before
