@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.pretokens import Splitter, byte_alphabet
+from carestar.llm.workers import kept
 
 #: What a worker remembers: encoded pieces (up to the given length) and checked pairs.
 CACHED_PIECES, CACHED_LENGTH, CACHED_PAIRS = 150_000, 64, 250_000
 #: Tokens decoded at a time, which bounds the memory a very long text takes.
 DECODED_AT_ONCE = 1 << 16
-_WORKER: dict[int, Encoder] = {}
 
 
 class Encoder(dict):
@@ -148,10 +148,7 @@ class Decoder:
 
 
 def _encoder(definition: str) -> Encoder:
-    if (key := hash(definition)) not in _WORKER:
-        _WORKER.clear()
-        _WORKER[key] = Encoder(definition)
-    return _WORKER[key]
+    return kept(("encoder", hash(definition)), lambda: Encoder(definition))
 
 
 def encode(docs: DataFrame, definition: str, text: str = "text", into: str = "token_ids") -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.pretokens import Splitter, byte_alphabet
+from carestar.llm.workers import kept
 
 #: Pieces a worker remembers beyond the broadcast table, and the longest piece worth remembering.
 CACHED_PIECES, CACHED_LENGTH = 400_000, 64
 #: The character by which a byte-level model knows each byte.
 SHOWN = {b: c for c, b in byte_alphabet().items()}
-_WORKER: dict[int, PieceCounts] = {}
 
 
 def frequent_pieces(definition: str) -> dict[str, int]:
@@ -68,11 +68,8 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text", into: str
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        key = hash(shared.value[0])
-        if key not in _WORKER:
-            _WORKER.clear()
-            _WORKER[key] = PieceCounts(*shared.value)
+        counts = kept(("counts", hash(shared.value[0])), lambda: PieceCounts(*shared.value))
         for texts in batches:
-            yield pd.Series([_WORKER[key].count(t) for t in texts], dtype="int64")
+            yield pd.Series([counts.count(t) for t in texts], dtype="int64")
 
     return docs.withColumn(into, counted(F.col(text).cast("string")))

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestar.llm.workers import kept
 from carestar.session import checkpoint_root
 
 #: Labelled documents that a model is fitted to at most, chosen by the hash of their ids.
@@ -35,7 +36,6 @@ REPORTED = re.compile(r"\b(?:said|says|called|wrote|quote[ds]?|word|term|phrase)
 QUOTES = "\"“”«»„"
 WORD = re.compile(r"\w+")
 CACHED_WORDS = 400_000
-_WORKER: dict[int, "Matcher"] = {}
 
 
 @dataclass
@@ -167,12 +167,10 @@ def _evidence(docs: DataFrame, model: Model, text: str, into: str) -> DataFrame:
 
     @F.pandas_udf("double")
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if (key := hash(shared.value)) not in _WORKER:
-            _WORKER.clear()
-            _WORKER[key] = Matcher(shared.value)
+        matcher = kept(("matcher", hash(shared.value)), lambda: Matcher(shared.value))
         for texts in batches:
-            yield pd.Series([_WORKER[key].evidence(t) for t in texts], dtype="float64")
-        _WORKER[key].clear()  # an idle worker needn't hold the words it read
+            yield pd.Series([matcher.evidence(t) for t in texts], dtype="float64")
+        matcher.clear()  # an idle worker needn't hold the words it read
 
     return docs.withColumn(into, measured(F.col(text).cast("string")))
 
