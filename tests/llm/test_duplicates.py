@@ -131,3 +131,14 @@ def test_words_are_cut_only_from_the_text_they_were_found_in(documents):
     docs = documents([(1, " ".join(shared)), (2, " ".join(words(2, 20) + shared)), (2, " ".join(other))])
     left = passages.remove_passages(docs, passages.repeated_passages(docs)).collect()
     assert sorted(r.text for r in left) == sorted(" ".join(w) for w in (shared, words(2, 20), other))
+
+
+def test_common_phrases_and_lone_seeds_lead_to_every_earlier_document(documents):
+    phrase = next(p for p in (words(i, 5) for i in range(100)) if len(passages.seeds(passages.word_hashes(" ".join(p)))[0]))
+    rows = [(i, words(1000 + i, 60) + phrase + words(2000 + i, 60)) for i in range(60)]
+    for i in range(100, 160, 2):  # every fifth word but the phrase is changed, so that no other seed is shared
+        shared = words(3000 + i, 24) + phrase + words(4000 + i, 24)
+        changed = [f"edited{i}x{k}" if k in (4, 9, 14, 19, 32, 37, 42, 47) else w for k, w in enumerate(shared)]
+        rows += [(i, words(5000 + i, 40) + shared + words(6000 + i, 40)), (i + 1, words(7000 + i, 40) + changed + words(8000 + i, 40))]
+    found = {(r.doc_id, r.first_doc_id) for r in passages.repeated_passages(documents([(i, " ".join(w)) for i, w in rows])).collect()}
+    assert found == {(i + 1, i) for i in range(100, 160, 2)}
