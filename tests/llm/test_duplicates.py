@@ -142,3 +142,25 @@ def test_common_phrases_and_lone_seeds_lead_to_every_earlier_document(documents)
         rows += [(i, words(5000 + i, 40) + shared + words(6000 + i, 40)), (i + 1, words(7000 + i, 40) + changed + words(8000 + i, 40))]
     found = {(r.doc_id, r.first_doc_id) for r in passages.repeated_passages(documents([(i, " ".join(w)) for i, w in rows])).collect()}
     assert found == {(i + 1, i) for i in range(100, 160, 2)}
+
+
+def test_only_likely_passages_around_a_common_phrase_are_aligned(documents, monkeypatch):
+    phrase = next(p for p in (words(i, 5) for i in range(100)) if len(passages.seeds(passages.word_hashes(" ".join(p)))[0]))
+    rows = [(i, words(1000 + i, 60) + phrase + words(2000 + i, 60 * (i % 2))) for i in range(400)]
+    shared = words(3000, 25) + phrase + words(3001, 25)
+    rows += [(i, words(4000 + i, 40) + shared + words(5000 + i, 40)) for i in (400, 401)]
+    pairs, led = [], passages._led_everywhere
+
+    def counted(*given):
+        pairs.append(led(*given))
+        return pairs[0]
+
+    monkeypatch.setattr(passages, "_led_everywhere", counted)
+    found = passages.repeated_passages(documents([(i, " ".join(w)) for i, w in rows])).collect()
+    assert [(r.doc_id, r.first_doc_id, r.start, r.end) for r in found] == [(401, 400, 40, 95)]
+    assert pairs[0].count() < 40  # of 80,601 that share the phrase
+
+
+def test_runs_of_one_word_have_seeds_at_their_ends_only():
+    repeated = next(w for w in (passages.word_hashes(5 * f"word{i} ") for i in range(100)) if len(passages.seeds(w)[0]))
+    assert passages.seeds(repeated.repeat(40))[0].tolist() == [0, 195]
